@@ -33,16 +33,21 @@ def parameters() -> dict[str, str]:
     }
 
 
+def _read(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def render(name: str, **overrides: str) -> str:
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return Template(text).substitute({**parameters(), **overrides})
+    """The SQL of ``name`` with parameters and the shared fragments (``$org_day``, ``$series``) filled in."""
+    values = {**parameters(), **overrides, "org_day": _read("_org_day"), "series": _read("_series")}
+    return Template(_read(name)).substitute(values)
 
 
 def oracle_queries() -> dict[str, str]:
     """Every available reference query, rendered with the standard parameters."""
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql"):
+        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
             name = entry.name[: -len(".sql")]
             out[name] = render(name)
     return out
