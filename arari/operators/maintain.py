@@ -319,7 +319,7 @@ def retention_tiers(ledger: Ledger, as_of, out_dir: str | None = None) -> DataFr
         h = ledger.headers(sd).withColumn("tier", retention_tier(F.col("target_date"), day))
         if out_dir:
             h.write.mode("overwrite").partitionBy("tier").parquet(f"{out_dir}/{sd.headers}")
-            written = ledger.companies.sparkSession.read.parquet(f"{out_dir}/{sd.headers}")
+            written = ledger.companies.sparkSession.read.schema(h.schema).parquet(f"{out_dir}/{sd.headers}")
             tiers = written.select(F.col("id").alias(sd.header_fk), "tier")
             ledger.items(sd).join(tiers, sd.header_fk).write.mode("overwrite").partitionBy("tier").parquet(
                 f"{out_dir}/{sd.items}"
