@@ -3,7 +3,8 @@
 Item tables can hold the same line twice (a re-delivered copy with the same id), and a
 single header can carry a large share of all lines. Both facts shape the plans here:
 
-* copies are removed by ``dropDuplicates`` on the item id, which hashes on a uniform key;
+* copies are removed by a ``distinct`` over the item id and the needed columns, which
+  hashes on a uniform key;
 * item measures are summed per header *before* any shuffle on the header id, so the
   partial aggregate collapses a hot header to one row per map task and no join or
   exchange ever carries all of its lines to one task.
@@ -22,19 +23,30 @@ from arari.sources.schema import AMOUNT_SUM
 
 
 def distinct_items(ledger: Ledger, s: str | Side, columns: list[str] | None = None) -> DataFrame:
-    """One row per item id of one side (re-delivered copies removed)."""
+    """One row per item id of one side (re-delivered copies removed).
+
+    Rows with equal item ids are identical copies, so a plain ``distinct`` over the
+    selected columns (which include the id) keeps exactly one row per id; it plans as
+    a hash aggregate without per-column ``first`` buffers.
+    """
     items = unified_items(ledger, s)
     if columns is not None:
         items = items.select("item_id", *[c for c in columns if c != "item_id"])
-    return items.dropDuplicates(["item_id"])
+    return items.distinct()
 
 
-def item_totals(ledger: Ledger, s: str | Side) -> DataFrame:
-    """Per header id: amount_total (null when no amount), quantity_total, item_count."""
-    items = distinct_items(ledger, s, ["header_id", "quantity", "amount"])
+def item_totals(ledger: Ledger, s: str | Side, with_quantity: bool = True) -> DataFrame:
+    """Per header id: amount_total (null when no amount), quantity_total, item_count.
+
+    Without ``with_quantity`` the quantity column is not read at all (it would otherwise
+    be part of the de-duplication key and defeat column pruning); quantity_total is 0.
+    """
+    cols = ["header_id", "quantity", "amount"] if with_quantity else ["header_id", "amount"]
+    items = distinct_items(ledger, s, cols)
+    quantity = F.sum(F.col("quantity").cast("long")) if with_quantity else F.lit(0).cast("long")
     return items.groupBy("header_id").agg(
         F.sum("amount").cast(AMOUNT_SUM).alias("amount_total"),
-        F.sum(F.col("quantity").cast("long")).alias("quantity_total"),
+        quantity.alias("quantity_total"),
         F.count(F.lit(1)).alias("item_count"),
     )
 
@@ -67,9 +79,9 @@ def select_headers(
     return h
 
 
-def headers_with_totals(ledger: Ledger, s: str | Side, headers: DataFrame) -> DataFrame:
+def headers_with_totals(ledger: Ledger, s: str | Side, headers: DataFrame, with_quantity: bool = True) -> DataFrame:
     """Attach item totals to headers; a header without items gets zeros."""
-    totals = item_totals(ledger, s)
+    totals = item_totals(ledger, s, with_quantity)
     return headers.join(totals, "header_id", "left").select(
         *headers.columns,
         F.coalesce("amount_total", F.lit(0)).cast(AMOUNT_SUM).alias("amount_total"),
@@ -95,7 +107,7 @@ def ledger_lines(ledger: Ledger, s: str | Side, keep_empty: bool = True) -> Data
 def report_totals(ledger: Ledger, s: str | Side) -> DataFrame:
     """Total item amount and distinct item count of every header of one side."""
     h = unified_headers(ledger, side(s)).select("header_id")
-    return headers_with_totals(ledger, s, h).select(
+    return headers_with_totals(ledger, s, h, with_quantity=False).select(
         "header_id", F.col("amount_total").alias("total_amount"), "item_count"
     )
 

@@ -168,7 +168,7 @@ def clamp_items(ledger: Ledger, s, hi=100_000) -> DataFrame:
     sd = side(s)
     a = F.col(sd.amount_col)
     fixed = F.when(a > F.lit(hi), F.lit(hi)).when(a < 0, F.lit(0)).otherwise(a).cast("decimal(13,3)")
-    return ledger.items(sd).dropDuplicates(["id"]).withColumn(sd.amount_col, fixed)
+    return ledger.items(sd).distinct().withColumn(sd.amount_col, fixed)
 
 
 def clamp_amounts(ledger: Ledger, hi=100_000) -> DataFrame:

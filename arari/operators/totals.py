@@ -49,7 +49,7 @@ def daily_totals(
     """One side's total amount per date that has a matching header."""
     h = select_headers(ledger, s, start, end, company_id, warehouse_id)
     return (
-        headers_with_totals(ledger, s, h)
+        headers_with_totals(ledger, s, h, with_quantity=False)
         .groupBy("target_date")
         .agg(F.sum("amount_total").cast(AMOUNT_SUM).alias("total_amount"))
     )
@@ -85,6 +85,7 @@ def side_measures(
     company_id: int | None = None,
     warehouse_id: int | None = None,
     title: str | None = None,
+    with_quantity: bool = False,
 ) -> DataFrame:
     """Headers of both sides with their item totals in side-specific columns.
 
@@ -95,7 +96,7 @@ def side_measures(
     for sd in (SALES, COST):
         ids = title_ids(ledger, sd, title)
         h = select_headers(ledger, sd, start, end, company_id, warehouse_id, ids)
-        t = headers_with_totals(ledger, sd, h)
+        t = headers_with_totals(ledger, sd, h, with_quantity)
         mine, other = (sd.name, COST.name if sd is SALES else SALES.name)
         parts.append(
             t.select(

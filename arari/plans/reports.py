@@ -173,7 +173,7 @@ def title_report(ledger: Ledger, title: str = "shipment") -> DataFrame:
     The code is matched ignoring case in each side's own title table, so the two
     sides may use different ids; an unknown code gives no rows.
     """
-    rows = align_sides(side_measures(ledger, title=title))
+    rows = align_sides(side_measures(ledger, title=title, with_quantity=True))
     return (
         with_profit(with_names(rows, ledger))
         .select(*TITLE_COLUMNS)
@@ -255,7 +255,7 @@ def org_day_fanout(ledger: Ledger, start, end) -> DataFrame:
 
     def per_day(sd):
         h = select_headers(ledger, sd, s, e)
-        return headers_with_totals(ledger, sd, h).groupBy(*KEY).agg(
+        return headers_with_totals(ledger, sd, h, with_quantity=False).groupBy(*KEY).agg(
             F.sum(F.greatest(F.col("item_count"), F.lit(1))).cast("long").alias("n"),
             F.sum("amount_total").cast(AMOUNT_SUM).alias("v"),
         )

@@ -101,10 +101,17 @@ def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
     written: dict[str, DataFrame] = {}
     count_rows = []
 
-    def finish(table: str, raw: DataFrame, settled: DataFrame, partition_by=None):
+    def finish(table: str, settled: DataFrame, partition_by=None):
         cols = [f.name for f in SCHEMAS[table].fields]
-        good = settled.where(F.size("_reasons") == 0).select(*cols)
-        bad = settled.where(F.size("_reasons") > 0).select(
+        settled = settled.persist()
+        ok = F.size("_reasons") == 0
+        stats = settled.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("read"),
+            F.count(F.lit(1)).cast("long").alias("distinct"),
+            F.coalesce(F.sum(ok.cast("long")), F.lit(0)).cast("long").alias("written"),
+        ).collect()[0]
+        good = settled.where(ok).select(*cols)
+        bad = settled.where(~ok).select(
             F.lit(table).alias("table_name"),
             F.col("id").alias("row_id"),
             F.array_join("_reasons", ";").alias("reasons"),
@@ -115,31 +122,31 @@ def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
             good = good.withColumn("target_month", F.date_format("target_date", "yyyy-MM"))
         snap.write_table(good, path, partition_by)
         snap.write_table(bad, f"{base}/_quarantine/{table}")
+        settled.unpersist()
         manifest[table] = [path]
         written[table] = snap.read_manifest_table(spark, {table: [path]}, table)
-        read = raw.count()
-        distinct = raw.distinct().count()
-        w = written[table].count()
+        read, distinct, w = stats["read"], stats["distinct"], stats["written"]
         count_rows.append((table, read, read - distinct, distinct - w, w))
 
+    def distinct_rows(raw: DataFrame) -> DataFrame:
+        """Distinct rows with the number of stored copies of each."""
+        return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
     for t in DIMENSIONS:
-        raw = read_table(spark, source, t)
-        finish(t, raw, _settle(raw.distinct(), t, []))
+        finish(t, _settle(distinct_rows(read_table(spark, source, t)), t, []))
 
     for sd in (SALES, COST):
-        raw = read_table(spark, source, sd.headers)
-        df = raw.distinct()
+        df = distinct_rows(read_table(spark, source, sd.headers))
         flags = []
         for fk, parent in (("company_id", "companies"), ("warehouse_base_id", "warehouse_bases"), (sd.title_col, sd.titles)):
             df, flag = _flag_missing(df, fk, written[parent])
             flags.append(flag)
         settled = _natural_key(_settle(df, sd.headers, flags), sd.title_col)
-        finish(sd.headers, raw, settled, ["target_month"])
+        finish(sd.headers, settled, ["target_month"])
 
     for sd in (SALES, COST):
-        raw = read_table(spark, source, sd.items)
-        df, flag = _flag_missing(raw.distinct(), sd.header_fk, written[sd.headers])
-        finish(sd.items, raw, _settle(df, sd.items, [flag]))
+        df, flag = _flag_missing(distinct_rows(read_table(spark, source, sd.items)), sd.header_fk, written[sd.headers])
+        finish(sd.items, _settle(df, sd.items, [flag]))
 
     counts = spark.createDataFrame(
         count_rows,
