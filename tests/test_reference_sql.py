@@ -1,4 +1,8 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables.
+
+Checked on the sf0.01 tables and on the small 'odd' copy, which holds nulls, repeated
+rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +16,12 @@ from arari.plans.sql import oracle_queries
 from oracle import diff, duck
 
 QUERIES = sorted(oracle_queries())
+SCALES = ("sf0.01", "odd")
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=SCALES)
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
     return folder, duck(folder)
 
 
