@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,17 @@ def years_before(as_of: dt.date, years: int) -> dt.date:
         return as_of.replace(year=as_of.year - years)
     except ValueError:
         return as_of.replace(year=as_of.year - years, day=28)
+
+
+def filter_period(df: DataFrame, start, end, date_col: str = "target_date") -> DataFrame:
+    """Rows dated in [start, end], inclusive at both ends (start after end is an error)."""
+    s, e = check_range(start, end)
+    return df.where(in_range(date_col, s, e))
+
+
+def filter_relative(
+    df: DataFrame, as_of, days: int | None = 30, month_to_date_only: bool = False, date_col: str = "target_date"
+) -> DataFrame:
+    """Rows of the last ``days`` days ending at ``as_of`` (inclusive), or of the month so far."""
+    s, e = month_to_date(as_of) if month_to_date_only else last_days(as_of, days)
+    return df.where(in_range(date_col, s, e))

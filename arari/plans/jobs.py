@@ -52,6 +52,11 @@ def org_day_report(spark: SparkSession, path: str) -> DataFrame:
     return reports.org_day_report(read_ledger(spark, path), START, END)
 
 
+def org_month_report(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly profit per organisation over the reporting range."""
+    return reports.org_month_report(read_ledger(spark, path), START, END)
+
+
 def month_to_date_report(spark: SparkSession, path: str) -> DataFrame:
     return reports.month_to_date_report(read_ledger(spark, path), AS_OF)
 

@@ -33,6 +33,22 @@ ORG_DAY_COLUMNS = [
     "profit_margin",
 ]
 ORG_DAY_ORDER = ["company_name", "warehouse_name", "target_date", "company_id", "warehouse_base_id"]
+
+# Report orders: by date; newest date first, then names; by names, then date; by date, then id.
+# Ids close every order so that ties are broken the same way on every run. A leading '-'
+# marks a descending column.
+ORDERS = {
+    "date": ["target_date"],
+    "date_desc_names": ["-target_date", "company_name", "warehouse_name", "company_id", "warehouse_base_id"],
+    "names_date": ORG_DAY_ORDER,
+    "date_id": ["target_date", "id"],
+}
+
+
+def order_report(df: DataFrame, order: str) -> DataFrame:
+    """Sort a report by one of the named orders (a distributed range sort)."""
+    cols = [F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in ORDERS[order]]
+    return df.orderBy(*cols)
 DAY_COLUMNS = ["target_date", "sales_amount", "cost_amount", "profit_amount", "profit_margin"]
 
 
@@ -68,20 +84,28 @@ class PeriodRun:
     warehouse_label: str
 
 
+def fill_calendar(daily: DataFrame, start: dt.date, end: dt.date, measures: list[str], date_col: str = "target_date") -> DataFrame:
+    """Every calendar day of [start, end] with ``daily``'s measures, zero on days without a row.
+
+    ``daily`` holds at most one row per date, and the calendar is generated from the
+    bounds, so both sides are bounded by the number of days.
+    """
+    spark = daily.sparkSession
+    days = spark.range(1).select(F.explode(calendar(start, end)).alias(date_col))
+    types = dict(daily.dtypes)
+    return days.join(daily, date_col, "left").select(
+        date_col, *[F.coalesce(F.col(m), F.lit(0)).cast(types[m]).alias(m) for m in measures]
+    )
+
+
 def period_daily(ledger: Ledger, start: dt.date, end: dt.date, company_id=None, warehouse_id=None) -> DataFrame:
     """Daily sales and cost for every calendar day of the range, zeros on empty days."""
     m = side_measures(ledger, start, end, company_id, warehouse_id)
     daily = m.groupBy("target_date").agg(
-        F.sum("sales_amount").cast(AMOUNT_SUM).alias("s"),
-        F.sum("cost_amount").cast(AMOUNT_SUM).alias("c"),
-    )
-    spark = ledger.companies.sparkSession
-    days = spark.range(1).select(F.explode(calendar(start, end)).alias("target_date"))
-    filled = days.join(daily, "target_date", "left").select(
-        "target_date",
-        F.coalesce("s", F.lit(0)).cast(AMOUNT_SUM).alias("sales_amount"),
-        F.coalesce("c", F.lit(0)).cast(AMOUNT_SUM).alias("cost_amount"),
+        F.sum("sales_amount").cast(AMOUNT_SUM).alias("sales_amount"),
+        F.sum("cost_amount").cast(AMOUNT_SUM).alias("cost_amount"),
     )
+    filled = fill_calendar(daily, start, end, ["sales_amount", "cost_amount"])
     return with_profit(filled).select(*DAY_COLUMNS)
 
 
@@ -275,3 +299,26 @@ def org_day_fanout(ledger: Ledger, start, end) -> DataFrame:
     )
     rows = with_sales.unionByName(cost_only)
     return with_profit(with_names(rows, ledger)).select(*ORG_DAY_COLUMNS).orderBy(*ORG_DAY_ORDER)
+
+
+def org_month_report(ledger: Ledger, start, end) -> DataFrame:
+    """Monthly sales, cost, profit and margin per organisation, with its active days.
+
+    Built from the org-day rows of [start, end]: each month sums the days of the range
+    that fall in it; ``active_days`` counts days with a header on either side.
+    """
+    s, e = check_range(start, end)
+    rows = org_day_rows(ledger, s, e)
+    g = rows.groupBy(
+        "company_id", "company_name", "warehouse_base_id", "warehouse_name", F.trunc("target_date", "month").alias("month")
+    ).agg(
+        F.sum("sales_amount").cast(TOTAL_SUM).alias("sales_amount"),
+        F.sum("cost_amount").cast(TOTAL_SUM).alias("cost_amount"),
+        F.count(F.lit(1)).cast("int").alias("active_days"),
+    )
+    g = g.withColumn("profit_amount", (F.col("sales_amount") - F.col("cost_amount")).cast(TOTAL_PROFIT))
+    return g.select(
+        "company_id", "company_name", "warehouse_base_id", "warehouse_name", "month",
+        "sales_amount", "cost_amount", "profit_amount",
+        margin("profit_amount", "sales_amount").alias("profit_margin"), "active_days",
+    ).orderBy("company_name", "warehouse_name", "month", "company_id", "warehouse_base_id")

@@ -129,3 +129,25 @@ def unified_items(ledger: Ledger, s: str | Side) -> DataFrame:
         F.col(sd.price_col).alias("price"),
         F.col(sd.amount_col).alias("amount"),
     )
+
+
+def read_ledger_jdbc(spark: SparkSession, url: str, properties: dict, partitions: int = 8) -> Ledger:
+    """Read the eight ledger tables from a database over JDBC, cast to the declared schemas.
+
+    Each table is split into ``partitions`` parallel reads on ranges of its ``id``; the
+    id bounds come from one aggregate query that the database answers. The JDBC driver
+    named in ``properties`` must be on Spark's class path.
+    """
+    tables = {}
+    for name in LEDGER_TABLES:
+        bounds = spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {name}) bounds", properties=properties)
+        lo, hi = bounds.collect()[0]
+        if lo is None:
+            df = spark.read.jdbc(url, name, properties=properties)
+        else:
+            df = spark.read.jdbc(
+                url, name, column="id", lowerBound=int(lo), upperBound=int(hi) + 1,
+                numPartitions=partitions, properties=properties,
+            )
+        tables[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    return Ledger(tables)

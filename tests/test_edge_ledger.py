@@ -230,3 +230,30 @@ def test_csv_round_trip_with_awkward_names(spark, scratch):
 def test_empty_range_writes_no_csv(ledger, scratch):
     out = exports.org_day_csv_export(ledger, day(20), day(21), scratch)
     assert out.path is None and out.rows.count() == 0
+
+
+def test_period_and_relative_filters(ledger):
+    from arari.functions.dates import filter_period, filter_relative
+
+    h = ledger.headers("sales")
+    assert sorted(r.id for r in filter_period(h, day(2), day(3)).collect()) == [3, 4]
+    assert sorted(r.id for r in filter_relative(h, day(3), days=2).collect()) == [3, 4]
+    assert sorted(r.id for r in filter_relative(h, day(6), month_to_date_only=True).collect()) == [1, 2, 3, 4, 5, 6]
+    with pytest.raises(ValueError):
+        filter_period(h, day(3), day(2))
+
+
+def test_named_orders_and_calendar_fill(ledger, spark):
+    rep = reports.org_day_report(ledger, START, END)
+    by_date = [r.target_date for r in reports.order_report(rep, "date_desc_names").collect()]
+    assert by_date == sorted(by_date, reverse=True)
+    daily = spark.createDataFrame([(day(2), Decimal("5.000"))], "target_date date, v decimal(23,3)")
+    filled = reports.fill_calendar(daily, day(1), day(3), ["v"]).orderBy("target_date").collect()
+    assert [(r.target_date, r.v) for r in filled] == [(day(1), Decimal("0.000")), (day(2), Decimal("5.000")), (day(3), Decimal("0.000"))]
+
+
+def test_month_rollup(ledger):
+    rows = reports.org_month_report(ledger, START, END).collect()
+    got = {(r.company_id, r.warehouse_base_id): (r.sales_amount, r.cost_amount, r.active_days) for r in rows}
+    assert got[(1, 1)] == (Decimal("2800.000"), Decimal("900.000"), 3)
+    assert all(r.month == day(1) for r in rows)
