@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 
-from arari.operators import series as S
 from arari.plans import exports, reports, trends
 from builder import EDGE, day, write_ledger
 
