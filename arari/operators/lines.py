@@ -35,28 +35,35 @@ def distinct_items(ledger: Ledger, s: str | Side, columns: list[str] | None = No
     return items.distinct()
 
 
-def distinct_items_in_band(ledger: Ledger, s: str | Side, columns: list[str], lo, hi) -> DataFrame:
-    """Distinct items whose header id lies in [lo, hi], filtered before de-duplication."""
-    items = unified_items(ledger, s).where(F.col("header_id").between(lo, hi))
-    return items.select("item_id", *[c for c in columns if c != "item_id"]).distinct()
+def header_band(headers: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest and largest header id of ``headers`` (two numbers fetched to the driver)."""
+    row = headers.agg(F.min("header_id").alias("lo"), F.max("header_id").alias("hi")).collect()[0]
+    return row["lo"], row["hi"]
 
 
-def item_totals(ledger: Ledger, s: str | Side, with_quantity: bool = True, headers: DataFrame | None = None) -> DataFrame:
+def item_totals(
+    ledger: Ledger, s: str | Side, with_quantity: bool = True, band: tuple[int | None, int | None] | None = None
+) -> DataFrame:
     """Per header id: amount_total (null when no amount), quantity_total, item_count.
 
     Without ``with_quantity`` the quantity column is not read at all (it would otherwise
     be part of the de-duplication key and defeat column pruning); quantity_total is 0.
 
-    With ``headers``, only items whose header id lies between the smallest and largest
-    id of those headers are read. Header ids grow as reports are entered, so a date
-    range selects a narrow id band; the band is a superset of the wanted ids, so the
-    result is exact, and items outside it never reach the de-duplication shuffle.
+    With ``band`` (lo, hi), only items whose header id lies in [lo, hi] are read. Header
+    ids grow as reports are entered, so a date range selects a narrow id band; the band
+    is a superset of the wanted ids, so the result stays exact, while the literal bounds
+    reach the Parquet scan (row-group skipping) and items outside them never reach the
+    de-duplication shuffle.
     """
     cols = ["header_id", "quantity", "amount"] if with_quantity else ["header_id", "amount"]
-    items = distinct_items(ledger, s, cols)
-    if headers is not None:
-        band = headers.agg(F.struct(F.min("header_id").alias("lo"), F.max("header_id").alias("hi"))).scalar()
-        items = distinct_items_in_band(ledger, s, cols, band["lo"], band["hi"])
+    items = unified_items(ledger, s)
+    if band is not None:
+        lo, hi = band
+        if lo is None:
+            items = items.where(F.lit(False))
+        else:
+            items = items.where(F.col("header_id").between(F.lit(lo), F.lit(hi)))
+    items = items.select("item_id", *cols).distinct()
     quantity = F.sum(F.col("quantity").cast("long")) if with_quantity else F.lit(0).cast("long")
     return items.groupBy("header_id").agg(
         F.sum("amount").cast(AMOUNT_SUM).alias("amount_total"),
@@ -93,9 +100,19 @@ def select_headers(
     return h
 
 
-def headers_with_totals(ledger: Ledger, s: str | Side, headers: DataFrame, with_quantity: bool = True) -> DataFrame:
-    """Attach item totals to headers; a header without items gets zeros."""
-    totals = item_totals(ledger, s, with_quantity, headers)
+def headers_with_totals(
+    ledger: Ledger,
+    s: str | Side,
+    headers: DataFrame,
+    with_quantity: bool = True,
+    band: tuple[int | None, int | None] | None = None,
+) -> DataFrame:
+    """Attach item totals to headers; a header without items gets zeros.
+
+    ``band`` bounds the item scan to the headers' id range (see :func:`item_totals`);
+    when omitted it is fetched from ``headers``.
+    """
+    totals = item_totals(ledger, s, with_quantity, band if band is not None else header_band(headers))
     return headers.join(totals, "header_id", "left").select(
         *headers.columns,
         F.coalesce("amount_total", F.lit(0)).cast(AMOUNT_SUM).alias("amount_total"),

@@ -38,6 +38,27 @@ def title_ids(ledger: Ledger, s: str | Side, code: str | None) -> DataFrame | li
     return [r["id"] for r in rows if r["id"] is not None]
 
 
+def title_ids_by_side(ledger: Ledger, code: str | None) -> dict[str, DataFrame | list[int] | None]:
+    """:func:`title_ids` for both sides, looked up in one small query."""
+    if code is None:
+        return {SALES.name: None, COST.name: None}
+    tagged = None
+    for sd in (SALES, COST):
+        part = ledger.titles(sd).where(F.lower(F.col("code")) == F.lit(code.lower())).select(
+            F.lit(sd.name).alias("side"), "id"
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows = tagged.limit(2 * _MAX_TITLE_IDS + 1).collect()
+    out = {}
+    for sd in (SALES, COST):
+        ids = [r["id"] for r in rows if r["side"] == sd.name and r["id"] is not None]
+        if len(ids) > _MAX_TITLE_IDS or len(rows) > 2 * _MAX_TITLE_IDS:
+            out[sd.name] = ledger.titles(sd).where(F.lower(F.col("code")) == F.lit(code.lower())).select("id")
+        else:
+            out[sd.name] = ids
+    return out
+
+
 def daily_totals(
     ledger: Ledger,
     s: str | Side,
@@ -71,13 +92,24 @@ def org_day_totals(ledger: Ledger, s: str | Side, title: str | None = None) -> D
 
 def active_keys(ledger: Ledger, title: str | None = None) -> DataFrame:
     """Distinct (company, warehouse, day) with a header on either side."""
+    ids = title_ids_by_side(ledger, title)
     parts = []
     for sd in (SALES, COST):
-        ids = title_ids(ledger, sd, title)
-        parts.append(select_headers(ledger, sd, title_ids=ids).select(*KEY))
+        parts.append(select_headers(ledger, sd, title_ids=ids[sd.name]).select(*KEY))
     return parts[0].unionByName(parts[1]).distinct()
 
 
+def side_bands(selected: dict[str, DataFrame]) -> dict[str, tuple[int | None, int | None]]:
+    """Header-id band (min, max) of each side's selected headers, from one small aggregate."""
+    tagged = None
+    for name, h in selected.items():
+        part = h.select(F.lit(name).alias("side"), "header_id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows = tagged.groupBy("side").agg(F.min("header_id").alias("lo"), F.max("header_id").alias("hi")).collect()
+    found = {r["side"]: (r["lo"], r["hi"]) for r in rows}
+    return {name: found.get(name, (None, None)) for name in selected}
+
+
 def side_measures(
     ledger: Ledger,
     start: dt.date | None = None,
@@ -92,11 +124,14 @@ def side_measures(
     Columns: KEY, header_id, side, sales_amount, cost_amount, sales_quantity,
     cost_quantity, sales_rows, cost_rows (rows = 1 per header).
     """
+    ids = title_ids_by_side(ledger, title)
+    selected = {
+        sd.name: select_headers(ledger, sd, start, end, company_id, warehouse_id, ids[sd.name]) for sd in (SALES, COST)
+    }
+    bands = side_bands(selected)
     parts = []
     for sd in (SALES, COST):
-        ids = title_ids(ledger, sd, title)
-        h = select_headers(ledger, sd, start, end, company_id, warehouse_id, ids)
-        t = headers_with_totals(ledger, sd, h, with_quantity)
+        t = headers_with_totals(ledger, sd, selected[sd.name], with_quantity, bands[sd.name])
         mine, other = (sd.name, COST.name if sd is SALES else SALES.name)
         parts.append(
             t.select(
