@@ -30,6 +30,7 @@ def parameters() -> dict[str, str]:
         "change_end": jobs.CHANGE_END.isoformat(),
         "user_start": jobs.USER_START.isoformat(),
         "user_end": jobs.USER_END.isoformat(),
+        "now": jobs.NOW.isoformat(sep=" "),
     }
 
 
