@@ -11,7 +11,8 @@ written headers). For every table:
    already held by a valid header with a smaller id;
 3. rows without reasons are written; the others go to the quarantine with reasons.
 
-Headers are laid out by month of ``target_date``. The snapshot is published (one
+Headers are laid out by month of ``target_date`` and sorted by id; items are sorted by
+their header id, so header-id bounded scans skip row groups. The snapshot is published (one
 manifest for all eight tables) only after every table is written, and the version name
 is derived from the source folder, so a rerun after a stop rewrites the same folders
 and publishes the same snapshot.
@@ -101,7 +102,7 @@ def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
     written: dict[str, DataFrame] = {}
     count_rows = []
 
-    def finish(table: str, settled: DataFrame, partition_by=None):
+    def finish(table: str, settled: DataFrame, partition_by=None, sort_key: str = "id"):
         cols = [f.name for f in SCHEMAS[table].fields]
         settled = settled.persist()
         ok = F.size("_reasons") == 0
@@ -120,6 +121,9 @@ def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
         path = f"{base}/{table}"
         if partition_by:
             good = good.withColumn("target_month", F.date_format("target_date", "yyyy-MM"))
+        # Rows sorted by their header id within each file give tight row-group id ranges,
+        # so scans bounded to a header-id band skip the row groups outside it.
+        good = good.sortWithinPartitions(*(partition_by or []), sort_key)
         snap.write_table(good, path, partition_by)
         snap.write_table(bad, f"{base}/_quarantine/{table}")
         settled.unpersist()
@@ -146,7 +150,7 @@ def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
 
     for sd in (SALES, COST):
         df, flag = _flag_missing(distinct_rows(read_table(spark, source, sd.items)), sd.header_fk, written[sd.headers])
-        finish(sd.items, _settle(df, sd.items, [flag]))
+        finish(sd.items, _settle(df, sd.items, [flag]), sort_key=sd.header_fk)
 
     counts = spark.createDataFrame(
         count_rows,
