@@ -256,3 +256,29 @@ def test_month_rollup(ledger):
     got = {(r.company_id, r.warehouse_base_id): (r.sales_amount, r.cost_amount, r.active_days) for r in rows}
     assert got[(1, 1)] == (Decimal("2800.000"), Decimal("900.000"), 3)
     assert all(r.month == day(1) for r in rows)
+
+
+def test_json_rows_parse_to_the_report_values(ledger):
+    import json
+
+    rep = {(r.company_id, r.warehouse_base_id, r.target_date): r for r in reports.org_day_report(ledger, START, END).collect()}
+    rows = exports.to_json_rows(reports.org_day_report(ledger, START, END)).collect()
+    assert len(rows) == len(rep)
+    for r in rows:
+        doc = json.loads(r.json, parse_float=Decimal)
+        src = rep[(r.company_id, r.warehouse_base_id, r.target_date)]
+        assert set(doc) == {"company_id", "company_name", "warehouse_base_id", "warehouse_name", "target_date",
+                            "sales_amount", "cost_amount", "profit_amount", "profit_margin"}
+        assert doc["company_name"] == src.company_name and doc["target_date"] == src.target_date.isoformat()
+        assert Decimal(str(doc["sales_amount"])) == src.sales_amount
+        assert Decimal(str(doc["profit_amount"])) == src.profit_amount
+        assert float(doc["profit_margin"]) == pytest.approx(src.profit_margin)
+
+
+def test_digest_serialises_as_one_json_document(ledger):
+    import json
+
+    doc = exports.to_json_document(reports.period_run(ledger, START, END).digest).collect()
+    assert len(doc) == 1
+    parsed = json.loads(doc[0].json)
+    assert parsed["company_label"] == "全社" and len(parsed["latest"]) == 5
