@@ -78,12 +78,17 @@ class ItemIngest:
         return df.where(F.col("batch") < batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         seen_rows = batch.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_seen"))
         fresh = batch.dropDuplicates(["table_name", "id"])
+        batch_ids = fresh.select("table_name", "id")
         for path in (self.items_path, self.quarantine_path):
             earlier = self._earlier(path, batch_id)
             if earlier is not None:
-                fresh = fresh.join(earlier.select("table_name", "id"), ["table_name", "id"], "left_anti")
+                # Look the batch's ids up in the stored ids (a scan joined with the small
+                # batch side) rather than shuffling every stored id against the batch.
+                seen = earlier.select("table_name", "id").join(batch_ids, ["table_name", "id"], "left_semi")
+                fresh = fresh.join(seen, ["table_name", "id"], "left_anti")
         fresh = fresh.withColumn("reason", bad_reason()).persist()
         good = fresh.where(F.col("reason").isNull()).select(*ITEM_COLUMNS)
         bad = fresh.where(F.col("reason").isNotNull()).select(*ITEM_COLUMNS, "reason")
@@ -101,6 +106,7 @@ class ItemIngest:
         )
         counts.coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
         fresh.unpersist()
+        batch.unpersist()
 
     def start(self, source: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         """Start the stream over both item tables of ``source``; returns the StreamingQuery."""
