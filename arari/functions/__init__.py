@@ -1,0 +1 @@
+"""Column expressions: profit and margin, date ranges, display formats."""

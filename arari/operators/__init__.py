@@ -1,0 +1 @@
+"""Table operators: lines and totals, dimensions, series, quality checks, lookups, ledger changes."""

@@ -1,0 +1 @@
+"""Declared schemas, ledger readers, published snapshots and raw-file ingest."""

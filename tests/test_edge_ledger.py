@@ -282,3 +282,10 @@ def test_digest_serialises_as_one_json_document(ledger):
     assert len(doc) == 1
     parsed = json.loads(doc[0].json)
     assert parsed["company_label"] == "全社" and len(parsed["latest"]) == 5
+
+
+def test_csv_part_files_round_trip(ledger, spark, scratch):
+    path = exports.write_report_csv(reports.org_day_report(ledger, START, END), f"{scratch}/parts")
+    back = exports.read_csv_fields(spark, path, exports.CSV_FIELDS)
+    assert back.count() == reports.org_day_report(ledger, START, END).count()
+    assert {r.sales_amount for r in back.collect()} >= {"1700.000", "2.500"}
