@@ -124,15 +124,28 @@ def headers_with_totals(
 def ledger_lines(ledger: Ledger, s: str | Side, keep_empty: bool = True) -> DataFrame:
     """One row per (header, item); with keep_empty a header without items keeps one row.
 
-    The join is on the header id, which can be skewed; AQE's skew-join handling splits
-    a hot item partition and replicates the single matching header row.
+    Lines come from an inner join of items with headers on the header id; AQE can
+    split a hot header's item partition in an inner join (it cannot split the non-preserved
+    side of an outer join). Headers without items are found against the distinct header
+    ids of the items, which is skew-free, and added with empty item columns.
     """
     headers = unified_headers(ledger, s)
     items = distinct_items(ledger, s)
-    how = "left" if keep_empty else "inner"
-    return headers.join(items, "header_id", how).select(
-        "header_id", *KEY, "title_id", "item_id", "size", "quantity", "price", "amount"
+    cols = ["header_id", *KEY, "title_id", "item_id", "size", "quantity", "price", "amount"]
+    lines = items.join(headers, "header_id").select(*cols)
+    if not keep_empty:
+        return lines
+    empty = headers.join(items.select("header_id").distinct(), "header_id", "left_anti").select(
+        "header_id",
+        *KEY,
+        "title_id",
+        F.lit(None).cast("bigint").alias("item_id"),
+        F.lit(None).cast("string").alias("size"),
+        F.lit(None).cast("int").alias("quantity"),
+        F.lit(None).cast("decimal(9,3)").alias("price"),
+        F.lit(None).cast("decimal(13,3)").alias("amount"),
     )
+    return lines.unionByName(empty)
 
 
 def report_totals(ledger: Ledger, s: str | Side) -> DataFrame:

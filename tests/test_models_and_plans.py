@@ -136,3 +136,37 @@ def test_period_report_equals_org_day_report_summed_by_day(spark, scratch):
     for r in reports.org_day_report(led, day(1), day(5)).collect():
         summed[r.target_date] += r.profit_amount
     assert all(daily[k] == v for k, v in summed.items())
+
+
+def test_hot_header_is_split_not_sent_to_one_task(spark, scratch):
+    """One made-up header carries most lines; AQE splits its partition in the line join."""
+    from arari.operators import lines as L
+
+    headers = [(i, 1, 1, day(1 + i % 5), 3) for i in range(1, 42)]
+    items = [(100000 + j, 1, "S", 1, 1, 1) for j in range(30000)]
+    items += [(200000 + j, 2 + j % 39, "M", 1, 2, 2) for j in range(3000)]
+    led = write_ledger(spark, scratch, sales_headers=headers, sales_items=items)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = L.ledger_lines(led, "sales", keep_empty=True)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == 33000 + 1
+    assert sum(1 for r in rows if r.header_id == 1) == 30000
+    assert "skew=true" in plan
