@@ -63,7 +63,7 @@ def test_org_day_stream_any_order_matches_batch(spark, scratch):
     ledger = write_ledger(spark, src, **_dirty_edge())
     arrivals = f"{scratch}/arrivals"
     root = f"{scratch}/state"
-    job = OrgDayStream(spark, root, ledger, (day(5), 5))
+    job = OrgDayStream(spark, root, ledger, (day(5), 5), compact_every=2)
     # Items arrive first, headers later, each side in pieces, with a restart in between.
     for name in ("sales_daily_report_items", "cost_daily_report_items"):
         _split(spark, src, arrivals, name, 2)
@@ -81,6 +81,7 @@ def test_org_day_stream_any_order_matches_batch(spark, scratch):
     alerts = trends.trend_run(ledger, day(5), 5).alerts()
     assert diff(job.alerts().collect(), alerts.collect()) == []
     assert job.alert_changes().count() >= alerts.count()
+    assert any(n.startswith("upto=") for n in os.listdir(f"{root}/compacted/_done"))
 
 
 def test_ledger_tables_listed():
