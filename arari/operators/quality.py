@@ -386,3 +386,27 @@ def quality_grades(ledger: Ledger, now: dt.datetime, as_of, days: int = 30) -> D
         out = out.unionByName(r)
     return out
 
+
+
+def entry_lag(ledger: Ledger, start, end) -> DataFrame:
+    """Per side and report date: headers, late headers and entry lag in days.
+
+    The lag of a header is the number of days from its ``target_date`` to the date of
+    its ``created_at`` stamp; a header is late when it was entered more than one day
+    after its date. Monitors how complete recent days are.
+    """
+    from arari.functions.dates import check_range, in_range
+
+    s, e = check_range(start, end)
+    out = None
+    for sd in (SALES, COST):
+        h = ledger.headers(sd).where(in_range("target_date", s, e))
+        lag = F.datediff(F.to_date("created_at"), F.col("target_date"))
+        g = h.groupBy("target_date").agg(
+            F.count(F.lit(1)).cast("long").alias("headers"),
+            F.sum((lag > 1).cast("long")).cast("long").alias("late_headers"),
+            F.avg(lag).alias("avg_lag_days"),
+            F.max(lag).cast("int").alias("max_lag_days"),
+        ).select(F.lit(sd.name).alias("side"), "*")
+        out = g if out is None else out.unionByName(g)
+    return out.orderBy("side", "target_date")

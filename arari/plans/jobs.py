@@ -295,6 +295,11 @@ def ledger_profile(spark: SparkSession, path: str) -> DataFrame:
     return quality.ledger_profile(read_ledger(spark, path), AS_OF)
 
 
+def entry_lag(spark: SparkSession, path: str) -> DataFrame:
+    """Late entry of headers per side and day over the reporting range."""
+    return quality.entry_lag(read_ledger(spark, path), START, END)
+
+
 def rule_violations(spark: SparkSession, path: str) -> DataFrame:
     return quality.rule_violations(read_ledger(spark, path), AS_OF)
 

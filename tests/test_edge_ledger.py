@@ -289,3 +289,14 @@ def test_csv_part_files_round_trip(ledger, spark, scratch):
     back = exports.read_csv_fields(spark, path, exports.CSV_FIELDS)
     assert back.count() == reports.org_day_report(ledger, START, END).count()
     assert {r.sales_amount for r in back.collect()} >= {"1700.000", "2.500"}
+
+
+def test_entry_lag(ledger):
+    from arari.operators.quality import entry_lag
+
+    got = {(r.side, r.target_date): (r.headers, r.late_headers, r.avg_lag_days, r.max_lag_days)
+           for r in entry_lag(ledger, START, END).collect()}
+    # Every test header was stamped on 2024-01-31, so a header of day d lags 31 - d days.
+    assert got[("sales", day(1))] == (3, 3, 30.0, 30)
+    assert got[("cost", day(4))] == (1, 1, 27.0, 27)
+    assert ("sales", day(6)) not in got
