@@ -58,68 +58,84 @@ def org_month_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def month_to_date_report(spark: SparkSession, path: str) -> DataFrame:
+    """Org-day profit for the month so far, from the first of the as-of month through the as-of day."""
     return reports.month_to_date_report(read_ledger(spark, path), AS_OF)
 
 
 def org_day_fanout(spark: SparkSession, path: str) -> DataFrame:
+    """Org-day totals as the old date-blind cost join produced them, for reconciling old reports."""
     return reports.org_day_fanout(read_ledger(spark, path), START, END)
 
 
 def period_report(spark: SparkSession, path: str) -> DataFrame:
+    """Daily sales, cost, profit and margin for every calendar day of the reporting range."""
     return reports.period_run(read_ledger(spark, path), START, END).daily
 
 
 def period_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Totals of the period report, with the margin recomputed from the totals."""
     return reports.period_run(read_ledger(spark, path), START, END).totals
 
 
 def period_digest(spark: SparkSession, path: str) -> DataFrame:
+    """One-row period message: scope labels, totals and the latest ten days."""
     return reports.period_run(read_ledger(spark, path), START, END).digest
 
 
 def latest_days(spark: SparkSession, path: str) -> DataFrame:
+    """The last ten calendar days of the period report, oldest first."""
     return reports.latest_days(reports.period_run(read_ledger(spark, path), START, END).daily, 10)
 
 
 def title_report(spark: SparkSession, path: str) -> DataFrame:
+    """Amounts and quantities per day and organisation for the shipment title, over all dates."""
     return reports.title_report(read_ledger(spark, path), TITLE)
 
 
 def title_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Totals, distinct-date count, margin and per-day averages of the shipment title report."""
     return reports.title_summary(reports.title_report(read_ledger(spark, path), TITLE))
 
 
 def company_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per-company totals of the org-day report plus one grand-total row."""
     return reports.company_summary(reports.org_day_report(read_ledger(spark, path), START, END))
 
 
 def org_day_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Write the org-day report as one named CSV file and return its data lines as fields."""
     out = new_run_dir(spark, "org_day_csv_export")
     return exports.org_day_csv_export(read_ledger(spark, path), START, END, out).rows
 
 
 def masked_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Write the masked org-day report as one CSV file for sharing outside production."""
     out = new_run_dir(spark, "masked_csv_export")
     return exports.masked_csv_export(read_ledger(spark, path), START, END, out).rows
 
 
 def mask_report(spark: SparkSession, path: str) -> DataFrame:
+    """Org-day report with names replaced by ids and amounts rounded to thousands."""
     return exports.mask_report(reports.org_day_report(read_ledger(spark, path), START, END))
 
 
 def to_json_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Each org-day row serialised as one JSON object, for other systems."""
     return exports.to_json_rows(reports.org_day_report(read_ledger(spark, path), START, END))
 
 
 def format_period_style(spark: SparkSession, path: str) -> DataFrame:
+    """Display text of the period report: truncated yen, two-decimal margins."""
     return exports.period_style(reports.period_run(read_ledger(spark, path), START, END).daily)
 
 
 def format_shipment_style(spark: SparkSession, path: str) -> DataFrame:
+    """Display text of the title report: rounded yen, one-decimal margin or N/A, short names."""
     return exports.shipment_style(reports.title_report(read_ledger(spark, path), TITLE))
 
 
 def format_digest_style(spark: SparkSession, path: str) -> DataFrame:
+    """Display text of the trend statistics: labels, yen amounts with the yen sign, month/day dates."""
     return exports.digest_style(trends.trend_run(read_ledger(spark, path), AS_OF, TREND_DAYS).stats)
 
 
@@ -131,54 +147,67 @@ def _run(spark: SparkSession, path: str, days: int = TREND_DAYS) -> trends.Trend
 
 
 def profit_trends(spark: SparkSession, path: str) -> DataFrame:
+    """Gap-filled daily profit series of every active organisation over the trend window."""
     return trends.profit_trends(read_ledger(spark, path), AS_OF, TREND_DAYS)
 
 
 def series_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Per-organisation maximum, minimum, total and mean profit of the trend series."""
     return _run(spark, path).stats
 
 
 def overall_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Statistics across organisations of the trend window, with best and worst organisation-days."""
     return _run(spark, path).overall
 
 
 def collect_series(spark: SparkSession, path: str) -> DataFrame:
+    """One row per organisation with its ordered profit points and statistics."""
     return _run(spark, path).collected()
 
 
 def top_orgs(spark: SparkSession, path: str) -> DataFrame:
+    """The three organisations with the highest total profit over the trend window."""
     return _run(spark, path).top(3)
 
 
 def trend_digest(spark: SparkSession, path: str) -> DataFrame:
+    """One-row trend message: overall statistics and the top three organisations."""
     return _run(spark, path).digest()
 
 
 def scale_series(spark: SparkSession, path: str) -> DataFrame:
+    """Chart coordinates (sign, bounds, grid position) of every trend point."""
     return _run(spark, path).scaled()
 
 
 def profit_share(spark: SparkSession, path: str) -> DataFrame:
+    """Each organisation's share of the total profit of the trend window."""
     return _run(spark, path).share()
 
 
 def alert_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Profit alert level per organisation and overall over the last seven days."""
     return _run(spark, path, ALERT_DAYS).alerts()
 
 
 def period_change(spark: SparkSession, path: str) -> DataFrame:
+    """Week-over-week change of mean organisation-day profit, classified."""
     return trends.period_change(read_ledger(spark, path), AS_OF)
 
 
 def weekly_alert(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly check: week-over-week change plus the overall alert level, as one row."""
     return trends.weekly_alert(read_ledger(spark, path), AS_OF)
 
 
 def profit_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Daily sales and profit forecasts for the 30 days after the as-of day, per organisation."""
     return forecast.profit_forecast(read_ledger(spark, path), AS_OF)
 
 
 def profit_anomalies(spark: SparkSession, path: str) -> DataFrame:
+    """Organisation-days whose profit is far from the organisation's previous 30 days."""
     return forecast.profit_anomalies(read_ledger(spark, path), START, END)
 
 
@@ -186,34 +215,42 @@ def profit_anomalies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """Companies by id, with codes and names unchanged."""
     return dims.list_dimension(read_ledger(spark, path), "companies")
 
 
 def org_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Every company and warehouse pair with names."""
     return dims.org_grid(read_ledger(spark, path))
 
 
 def ledger_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Sales headers with their lines, one row per line; headers without lines kept."""
     return lines.ledger_lines(read_ledger(spark, path), SALES, keep_empty=True)
 
 
 def nest_items(spark: SparkSession, path: str) -> DataFrame:
+    """Company 1's headers at warehouse 1 in 2023, each with its lines as an ordered array."""
     return lines.nest_items(read_ledger(spark, path), SALES, ORG_COMPANY, ORG_WAREHOUSE, NEST_START, NEST_END)
 
 
 def report_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Total line amount and line count of every sales header."""
     return lines.report_totals(read_ledger(spark, path), SALES)
 
 
 def daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Sales per date over the reporting range."""
     return totals.daily_totals(read_ledger(spark, path), SALES, START, END)
 
 
 def org_day_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Sales amount and quantity per company, warehouse and day."""
     return totals.org_day_totals(read_ledger(spark, path), SALES, None)
 
 
 def active_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Every company, warehouse and day with a header on either side."""
     return totals.active_keys(read_ledger(spark, path), None)
 
 
@@ -225,11 +262,13 @@ def _sample(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def lookup_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Sample rows whose icol equals a key from 1 to 9,999."""
     hits, _ = lookup.lookup_rows(_sample(spark, path, "sample_rows"), LOOKUP_COLUMN, lookup.key_range(spark))
     return hits
 
 
 def lookup_join(spark: SparkSession, path: str) -> DataFrame:
+    """For keys 1 to 9,999, matching sample-table pairs on icol, as right-side rows."""
     pairs, _ = lookup.lookup_join(
         _sample(spark, path, "sample_rows"), _sample(spark, path, "sample_matches"), LOOKUP_COLUMN, lookup.key_range(spark)
     )
@@ -237,6 +276,7 @@ def lookup_join(spark: SparkSession, path: str) -> DataFrame:
 
 
 def remap_values(spark: SparkSession, path: str) -> DataFrame:
+    """Sample rows with icol shifted by 100,000 for values 1 to 99,999, written as a new copy."""
     rows = _sample(spark, path, "sample_rows")
     out = lookup.remap_values(rows, LOOKUP_COLUMN, lookup.shift_mapping(spark, LOOKUP_COLUMN))
     target = new_run_dir(spark, "remap_values")
@@ -248,42 +288,52 @@ def remap_values(spark: SparkSession, path: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Header natural keys held by more than one header, per side."""
     return quality.duplicate_keys(read_ledger(spark, path))
 
 
 def orphan_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows whose foreign key points to no row, for all eight ledger references."""
     return quality.orphan_rows(read_ledger(spark, path))
 
 
 def conform_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Header and line rows breaking the null and length rules, with reasons."""
     return quality.conform_rows(read_ledger(spark, path), NOW)
 
 
 def ledger_integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    """Counts of primary-key, code, natural-key and foreign-key violations (22 checks)."""
     return quality.integrity_report(read_ledger(spark, path))
 
 
 def loss_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Org-days of the reporting range with negative sales, negative cost or a loss."""
     return quality.loss_checks(reports.org_day_report(read_ledger(spark, path), START, END))
 
 
 def daily_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Per-date counts of org-day rows, companies, warehouses and missing sides from a week back."""
     return quality.daily_quality(read_ledger(spark, path), QUALITY_AS_OF)
 
 
 def approx_daily_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The daily quality counts with distinct counts from sketches."""
     return quality.approx_daily_quality(read_ledger(spark, path), QUALITY_AS_OF)
 
 
 def approx_active_orgs(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated active organisations and companies, and header counts, per month."""
     return quality.approx_active_orgs(read_ledger(spark, path))
 
 
 def outlier_items(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of both sides with an amount above 1,000,000 or below zero."""
     return quality.outlier_items(read_ledger(spark, path), 1_000_000)
 
 
 def clamp_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Line amounts capped at 100,000 and floored at zero, published as corrected item tables."""
     ledger = read_ledger(spark, path)
     root = new_run_dir(spark, "clamp_amounts")
     corrected = {sd.items: quality.clamp_items(ledger, sd, 100_000) for sd in (SALES, COST)}
@@ -292,6 +342,7 @@ def clamp_amounts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_profile(spark: SparkSession, path: str) -> DataFrame:
+    """One-row health profile: table sizes, recent headers, date span, organisations."""
     return quality.ledger_profile(read_ledger(spark, path), AS_OF)
 
 
@@ -301,10 +352,12 @@ def entry_lag(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rule_violations(spark: SparkSession, path: str) -> DataFrame:
+    """Future dates, negative amounts and amounts differing from quantity times price."""
     return quality.rule_violations(read_ledger(spark, path), AS_OF)
 
 
 def quality_grades(spark: SparkSession, path: str) -> DataFrame:
+    """Lag, gap, outlier and duplicate metrics graded ok, warning or error."""
     return quality.quality_grades(read_ledger(spark, path), NOW, AS_OF, 30)
 
 
@@ -312,38 +365,45 @@ def quality_grades(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delete_with_children(spark: SparkSession, path: str) -> DataFrame:
+    """Delete December 2024 sales headers with their lines, as one published change."""
     root = new_run_dir(spark, "delete_with_children")
     return maintain.delete_with_children(read_ledger(spark, path), path, root, CHANGE_START, CHANGE_END)
 
 
 def append_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Re-append December 2024 sales lines as new headers and lines, as one published change."""
     root = new_run_dir(spark, "append_reports")
     return maintain.append_reports(read_ledger(spark, path), path, root, CHANGE_START, CHANGE_END)
 
 
 def seed_week(spark: SparkSession, path: str) -> DataFrame:
+    """Generate and append a week of sales and cost reports for every company, warehouse and title."""
     root = new_run_dir(spark, "seed_week")
     return maintain.seed_week(read_ledger(spark, path), path, root, SEED_END, SEED)
 
 
 def retention_tiers(spark: SparkSession, path: str) -> DataFrame:
+    """Header counts per retention tier, with headers and lines laid out by tier."""
     out = new_run_dir(spark, "retention_tiers")
     return maintain.retention_tiers(read_ledger(spark, path), AS_OF, out)
 
 
 def partition_user_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Write per-user daily facts in monthly range partitions and report each partition."""
     out = new_run_dir(spark, "partition_user_reports")
     maintain.write_range_partitioned(read_table(spark, path, "user_daily_reports"), out)
     return maintain.partition_report(spark, out)
 
 
 def read_user_period(spark: SparkSession, path: str) -> DataFrame:
+    """Per-user facts of March to May 2023, read from the range-partitioned copy."""
     out = new_run_dir(spark, "read_user_period")
     maintain.write_range_partitioned(read_table(spark, path, "user_daily_reports"), out)
     return maintain.read_period(spark, out, USER_START, USER_END, USER_DAILY_REPORTS)
 
 
 def ingest_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Load the ledger into a clean published snapshot, quarantining rule-breaking rows."""
     from arari.sources import ingest
 
     return ingest.ingest_ledger(spark, path, new_run_dir(spark, "ingest_ledger")).counts
@@ -353,18 +413,21 @@ def ingest_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_ingest_items(spark: SparkSession, path: str) -> DataFrame:
+    """Ingest both line tables as streams with quarantine and re-delivery removal."""
     from arari.streaming import items
 
     return items.ingest_item_streams(spark, path, new_run_dir(spark, "stream_ingest_items")).counts()
 
 
 def stream_org_day_profit(spark: SparkSession, path: str) -> DataFrame:
+    """Org-day profit kept current while headers and lines stream in, in any order."""
     from arari.streaming import profit
 
     return profit.run_org_day_stream(spark, path, new_run_dir(spark, "stream_org_day_profit")).current()
 
 
 def stream_alert_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Alert levels re-evaluated as ledger rows stream in."""
     from arari.streaming import profit
 
     run = profit.run_org_day_stream(spark, path, new_run_dir(spark, "stream_alert_levels"), alerts=(AS_OF, ALERT_DAYS))
