@@ -9,7 +9,9 @@ Both item tables arrive as streams of files. Each micro-batch:
 * records its counts.
 
 Every output of batch ``n`` goes to folders named for ``n`` and is written in overwrite
-mode, and earlier batches are read only up to ``n - 1``. Spark's checkpoint replays an
+mode, and earlier batches are read only up to ``n - 1``: as the latest compacted set of
+seen ids (refreshed every ``compact_every`` batches, marked complete after writing) plus
+the batch folders after it. Spark's checkpoint replays an
 interrupted batch with the same id and the same input, so a restart at any point
 rewrites exactly the folders of that batch: nothing is lost or counted twice.
 """
@@ -58,6 +60,7 @@ class ItemIngest:
 
     spark: SparkSession
     root: str
+    compact_every: int = 20
 
     @property
     def items_path(self) -> str:
@@ -71,24 +74,51 @@ class ItemIngest:
     def counts_path(self) -> str:
         return f"{self.root}/counts"
 
-    def _earlier(self, path: str, batch_id: int) -> DataFrame | None:
-        if not snap.exists(self.spark, path):
+    def _base(self, limit: int) -> int:
+        """Latest completed compaction of seen ids at or below ``limit`` (-1 when none)."""
+        done = [int(n.split("=", 1)[1]) for n in snap.list_names(self.spark, f"{self.root}/compacted/_done") if n.startswith("upto=")]
+        done = [u for u in done if u <= limit]
+        return max(done) if done else -1
+
+    def _seen_ids(self, limit: int) -> DataFrame | None:
+        """(table_name, id) accepted or quarantined by batches up to ``limit``.
+
+        Read as the latest compacted id set plus the batch folders after it, by explicit
+        path, so no batch lists or rescans the whole history of batch folders.
+        """
+        base = self._base(limit)
+        parts = []
+        if base >= 0:
+            parts.append(self.spark.read.parquet(f"{self.root}/compacted/ids/upto={base}"))
+        for folder in (self.items_path, self.quarantine_path):
+            paths = [f"{folder}/batch={i}" for i in range(base + 1, limit + 1)]
+            paths = [p for p in paths if snap.exists(self.spark, p)]
+            if paths:
+                parts.append(self.spark.read.parquet(*paths).select("table_name", "id"))
+        if not parts:
             return None
-        df = self.spark.read.parquet(path)
-        return df.where(F.col("batch") < batch_id)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _compact(self, batch_id: int) -> None:
+        ids = self._seen_ids(batch_id)
+        if ids is not None:
+            ids.distinct().write.mode("overwrite").parquet(f"{self.root}/compacted/ids/upto={batch_id}")
+            snap.write_text(self.spark, f"{self.root}/compacted/_done/upto={batch_id}", "done")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         seen_rows = batch.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_seen"))
         fresh = batch.dropDuplicates(["table_name", "id"])
         batch_ids = fresh.select("table_name", "id")
-        for path in (self.items_path, self.quarantine_path):
-            earlier = self._earlier(path, batch_id)
-            if earlier is not None:
-                # Look the batch's ids up in the stored ids (a scan joined with the small
-                # batch side) rather than shuffling every stored id against the batch.
-                seen = earlier.select("table_name", "id").join(batch_ids, ["table_name", "id"], "left_semi")
-                fresh = fresh.join(seen, ["table_name", "id"], "left_anti")
+        earlier = self._seen_ids(batch_id - 1)
+        if earlier is not None:
+            # Look the batch's ids up in the stored ids (a scan joined with the small
+            # batch side) rather than shuffling every stored id against the batch.
+            seen = earlier.join(batch_ids, ["table_name", "id"], "left_semi")
+            fresh = fresh.join(seen, ["table_name", "id"], "left_anti")
         fresh = fresh.withColumn("reason", bad_reason()).persist()
         good = fresh.where(F.col("reason").isNull()).select(*ITEM_COLUMNS)
         bad = fresh.where(F.col("reason").isNotNull()).select(*ITEM_COLUMNS, "reason")
@@ -107,6 +137,8 @@ class ItemIngest:
         counts.coalesce(1).write.mode("overwrite").parquet(f"{self.counts_path}/batch={batch_id}")
         fresh.unpersist()
         batch.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch_id)
 
     def start(self, source: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         """Start the stream over both item tables of ``source``; returns the StreamingQuery."""

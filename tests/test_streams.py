@@ -40,7 +40,7 @@ def test_item_ingest_survives_restart_and_replay(spark, scratch):
     _split(spark, src, arrivals, "sales_daily_report_items", 3)
     _split(spark, src, arrivals, "cost_daily_report_items", 2)
     root = f"{scratch}/state"
-    job = ItemIngest(spark, root)
+    job = ItemIngest(spark, root, compact_every=2)
     job.start(arrivals, max_files_per_trigger=1).awaitTermination()
     first = sorted(map(tuple, job.counts().collect()))
     # Simulate a crash after the last batch wrote its output but before it committed.
@@ -56,6 +56,7 @@ def test_item_ingest_survives_restart_and_replay(spark, scratch):
     assert counts["cost_daily_report_items"] == (4, 0, 0, 4)
     assert job.items().groupBy("table_name", "id").count().where("count > 1").count() == 0
     assert {r.reason for r in job.quarantine().collect()} == {"null:amount", "length:size"}
+    assert any(n.startswith("upto=") for n in os.listdir(f"{root}/compacted/_done"))
 
 
 def test_org_day_stream_any_order_matches_batch(spark, scratch):
