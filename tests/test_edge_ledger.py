@@ -300,3 +300,23 @@ def test_entry_lag(ledger):
     assert got[("sales", day(1))] == (3, 3, 30.0, 30)
     assert got[("cost", day(4))] == (1, 1, 27.0, 27)
     assert ("sales", day(6)) not in got
+
+
+def test_chart_scaling_rules(ledger):
+    run = trends.trend_run(ledger, END, 5)
+    pts = {(r.company_id, r.warehouse_base_id, r.point_index): r for r in run.scaled().collect()}
+    # (1, 1): profits 1100, -300, 1100, 0, 0 -> padded bounds -440 .. 1240.
+    p = pts[(1, 1, 0)]
+    assert (p.lo, p.hi) == (pytest.approx(-440.0), pytest.approx(1240.0))
+    assert (p.x, p.sign) == (0, "●") and pts[(1, 1, 4)].x == 59 and pts[(1, 1, 1)].sign == "▼"
+    assert p.y == int((1240.0 - 1100.0) / 1680.0 * 14)
+    # (2, 1) is all zero -> -100 .. 100; every point sits mid-height.
+    z = pts[(2, 1, 2)]
+    assert (z.lo, z.hi, z.y, z.sign) == (-100.0, 100.0, 7, "○")
+    shared = run.scaled(bounds=(-500.0, 1500.0)).collect()
+    assert {(r.lo, r.hi) for r in shared} == {(-500.0, 1500.0)}
+    single = trends.trend_run(ledger, day(3), 1).scaled().collect()
+    assert {r.x for r in single} == {30}
+    # One non-zero day of 1100 in a one-day window: constant series -> 0.9c .. 1.1c.
+    const = [r for r in single if (r.company_id, r.warehouse_base_id) == (1, 1)][0]
+    assert (const.lo, const.hi) == (pytest.approx(990.0), pytest.approx(1210.0))
