@@ -320,3 +320,30 @@ def test_chart_scaling_rules(ledger):
     # One non-zero day of 1100 in a one-day window: constant series -> 0.9c .. 1.1c.
     const = [r for r in single if (r.company_id, r.warehouse_base_id) == (1, 1)][0]
     assert (const.lo, const.hi) == (pytest.approx(990.0), pytest.approx(1210.0))
+
+
+def test_alert_level_chain(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(
+        [(4999.0, 0), (5000.0, 0), (14999.0, 20000), (15000.0, 9999), (15000.0, 10000), (None, None)],
+        "avg double, mn int",
+    )
+    got = [r[0] for r in df.select(trends.alert_level(F.col("avg"), F.col("mn"))).collect()]
+    assert got == ["CRITICAL", "WARNING", "WARNING", "INFO", "NORMAL", "NORMAL"]
+
+
+def test_week_over_week_change(spark, scratch):
+    # Made-up ledger: one organisation, prior week profit 700 on one day, current week 1400.
+    led = write_ledger(
+        spark, scratch,
+        sales_headers=[(1, 1, 1, day(2), 3), (2, 1, 1, day(9), 3)],
+        sales_items=[(1, 1, "S", 1, 700, 700), (2, 2, "S", 1, 1400, 1400)],
+    )
+    r = trends.period_change(led, day(14)).collect()[0]
+    assert (r.prior_avg, r.current_avg) == (100.0, 200.0)
+    assert r.change_rate == pytest.approx(100.0) and r.trend == "改善"
+    empty = trends.period_change(led, day(30, 6)).collect()[0]
+    assert empty.change_rate is None and empty.trend == "データ不足"
+    w = trends.weekly_alert(led, day(14)).collect()[0]
+    assert (w.org_count, w.total_profit, w.level) == (1, Decimal("1400.000"), "CRITICAL")
