@@ -102,17 +102,21 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def spaced(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with a space after each, and where each then begins (and the last one ends)."""
+    apart = np.full(len(data) + len(offsets) - 1, 32, np.uint8)
+    apart[np.arange(len(data)) + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))] = data
+    return apart, offsets + np.arange(len(offsets))
+
+
 def text_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word with A-Z in lower case, and the first word of each text; a word never crosses two texts.
 
     ``is_word`` marks the bytes that words are made of.
     """
-    lower = _LOWER[data]
-    apart = np.full(len(lower) + len(offsets) - 1, 32, np.uint8)
-    own = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    apart[np.arange(len(lower)) + own] = lower
+    apart, begins = spaced(_LOWER[data], offsets)
     starts, _, h = word_hashes(apart, is_word[apart])
-    return h, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return h, np.searchsorted(starts, begins)
 
 
 def word_grams(h: np.ndarray, n: int) -> np.ndarray:
