@@ -22,11 +22,12 @@ from arari.session import new_run_dir
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_ROWS = 1_000
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 1_000_000
 ID = "<u4"
 
 #: A space before another character always begins a new piece, so texts can be encoded between such places.
 _CUT = re.compile(r" (?=\S)")
+_LOOSE = re.compile(r" (?!\S)")
 
 
 class Encoder:
@@ -57,11 +58,11 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [_CUT.split(x) for x in texts]
+        cut = [_CUT.split(x) if _LOOSE.search(x) else x.split(" ") for x in texts]
         known = self.known
         if len(known) > KNOWN_PIECES:
             known.clear()
-        new = [x for x in set().union(*[x[1:] for x in cut]) if x not in known]
+        new = list(set().union(*[x[1:] for x in cut]).difference(known))
         if new:
             known.update(zip(new, self._encode([" " + x for x in new]), strict=True))
         starts = [self._encode([x[0]])[0] if x[0] else b"" for x in cut]
