@@ -40,6 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def default_work_dir(spark: SparkSession) -> str:
+    """A new folder under ``/tmp`` of the session's default file system.
+
+    That is the cluster's shared storage wherever one is configured, and the local disk only in local mode.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    store = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).toString().rstrip("/")
+    return f"{store}/tmp/arari-{uuid.uuid4().hex}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of ``job``."""
     return f"{shared_dir(spark)}/arari/{job}/{uuid.uuid4().hex}"
