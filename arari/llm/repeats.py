@@ -25,7 +25,7 @@ from arari.llm.common import chunks, mix, read_named, text_bytes, whole_text
 LENGTH = 200
 ANCHOR = 32
 COMMON = 20_000
-SPREAD_BYTES = 16 << 20
+SPREAD_BYTES = 4 << 20
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _KEY = ["key", "mark"]
 
