@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from arari.session import new_run_dir
+
 CHUNK_BYTES = 1 << 20
 
 
@@ -18,6 +20,13 @@ def read_named(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read again: computed once, with a plan that starts afresh."""
+    path = new_run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores appended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

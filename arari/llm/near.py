@@ -26,6 +26,7 @@ from arari.llm.common import (
     chunks,
     mix,
     read_named,
+    stored,
     text_bytes,
     text_words,
     whole_text,
@@ -165,15 +166,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest key of its connected component (``class``) for each key in ``links`` (a, b)."""
-    both = links.union(links.select("b", "a")).distinct().checkpoint()
+    both = stored(links.union(links.select("b", "a")).distinct())
     found = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).select(
-        "node", F.least("node", "to").alias("class")).checkpoint()
+        "node", F.least("node", "to").alias("class"))
     while True:
         near = both.join(found, both["b"] == found["node"]).groupBy(F.col("a").alias("node")).agg(
             F.min("class").alias("near"))
         step = found.join(near, "node").select("node", "class", F.least("class", "near").alias("next"))
         jump = step.select(F.col("node").alias("next"), F.col("next").alias("far"))
-        moved = step.join(jump, "next").select("node", "class", F.least("next", "far").alias("next")).checkpoint()
+        moved = stored(step.join(jump, "next").select("node", "class", F.least("next", "far").alias("next")))
         found = moved.select("node", F.col("next").alias("class"))
         if moved.where(F.col("class") != F.col("next")).isEmpty():
             return found
@@ -197,24 +198,23 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, again: int = 3)
     """
     docs = docs.select("doc_id", whole_text().alias("text")).withColumn("text_key", F.md5(F.col("text").cast("binary")))
     idf = shingle_weights(docs)
-    rows = text_bands(docs, idf).select("doc_id", "text_key", "bands").checkpoint()
+    rows = stored(text_bands(docs, idf).select("doc_id", "text_key", "bands"))
     buckets = rows.groupBy("text_key").agg(F.first("bands").alias("bands")).select(
-        "text_key", F.explode("bands").alias("bucket")).checkpoint()
+        "text_key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = buckets.join(shared, "bucket").checkpoint()
+    buckets = stored(buckets.join(shared, "bucket"))
     wanted = buckets.select("text_key").distinct()
-    texts = (docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key", "left_semi")
-             .select("text_key", "text").checkpoint())
-    tried = _stars(buckets.withColumn("class", F.col("text_key")), 0).checkpoint()
-    links = similar_pairs(tried, texts, idf, least).checkpoint()
+    texts = stored(docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key", "left_semi"))
+    tried = stored(_stars(buckets.withColumn("class", F.col("text_key")), 0))
+    links = stored(similar_pairs(tried, texts, idf, least))
     turn = 1
     while True:
         found = components(links)
         placed = buckets.join(found, buckets["text_key"] == found["node"], "left").select(
-            "text_key", "bucket", F.coalesce("class", "text_key").alias("class")).checkpoint()
+            "text_key", "bucket", F.coalesce("class", "text_key").alias("class"))
         more = reduce(DataFrame.union, [_stars(placed, turn + k) for k in range(again)]).distinct()
-        more = more.join(tried, ["a", "b"], "left_anti").checkpoint()
-        new = similar_pairs(more, texts, idf, least).checkpoint()
+        more = stored(more.join(tried, ["a", "b"], "left_anti"))
+        new = stored(similar_pairs(more, texts, idf, least))
         if new.isEmpty():
             break
         tried, links, turn = tried.union(more), links.union(new), turn + again
