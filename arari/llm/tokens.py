@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,51 +23,61 @@ from arari.session import new_run_dir
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_ROWS = 1_000
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 700_000
 ID = "<u4"
 
-#: A space before another character always begins a new piece, so texts can be encoded between such places.
-_CUT = re.compile(r" (?=\S)")
-_LOOSE = re.compile(r" (?!\S)")
+#: No token spans the place where white space begins, so texts can be encoded from one such place to the next.
+_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+#: How byte-level tokenizers divide a text before they merge bytes.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _byte_names() -> dict[int, str]:
+    """The characters that byte-level vocabularies write for bytes: visible Latin-1 stands for itself, the other
+    bytes are numbered from 256."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class Words(dict):
+    """Ids of words, encoded by the tokenizer's model when first asked for."""
+
+    def __init__(self, model) -> None:
+        super().__init__()
+        self.model, self.names = model, _byte_names()
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.model.tokenize(word.encode().decode("latin-1").translate(self.names))
+        ids = self[word] = b"".join([x.id.to_bytes(4, "little") for x in found])
+        return ids
 
 
 class Encoder:
-    """Token ids of texts; pieces met before are looked up instead of encoded again.
+    """Token ids of texts by a byte-level tokenizer; what was met before is looked up instead of encoded again.
 
     Strings of special tokens in a text are ordinary text. ``KNOWN_PIECES`` bounds the memory, not the result.
-    The tokenizer must be byte-level: the bytes of a text are those of its tokens.
     """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token
-        self.width[list(vocabulary.values())] = list(map(len, vocabulary))
+        if "ByteLevel" not in str(self.tokenizer.pre_tokenizer) or self.tokenizer.normalizer is not None:
+            raise ValueError("only byte-level tokenizers without a normalizer are supported")
+        self.words = Words(self.tokenizer.model)
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece. All are encoded as one text; a token belongs to the piece that its bytes lie in."""
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, ID)
-        ends = np.cumsum([len(x.encode()) for x in pieces])
-        cuts = (4 * np.searchsorted(np.cumsum(self.width[ids]), ends, "right")).tolist()
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
-
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [_CUT.split(x) if _LOOSE.search(x) else x.split(" ") for x in texts]
-        known = self.known
+        known, words = self.known, self.words
         if len(known) > KNOWN_PIECES:
             known.clear()
-        new = list(set().union(*[x[1:] for x in cut]).difference(known))
-        if new:
-            known.update(zip(new, self._encode([" " + x for x in new]), strict=True))
-        starts = [self._encode([x[0]])[0] if x[0] else b"" for x in cut]
-        return [b"".join([a, *map(known.__getitem__, x[1:])]) for a, x in zip(starts, cut, strict=True)]
+            words.clear()
+        cut = [_CHUNK.findall(x) for x in texts]
+        for chunk in set().union(*cut).difference(known):
+            known[chunk] = b"".join([words[x] for x in _WORD.findall(chunk)])
+        return [b"".join(map(known.__getitem__, x)) for x in cut]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
@@ -106,9 +117,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a token folder, with ``start``: the number of ids of all documents before each."""
     rows = spark.read.parquet(path)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per part
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per task that wrote
     base = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
-    return rows.join(base, "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "tokens")
+    return rows.join(F.broadcast(base), "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "tokens")
 
 
 def token_digests(rows: DataFrame) -> DataFrame:
