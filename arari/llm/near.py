@@ -5,7 +5,7 @@
    buckets; the table has the same size for any corpus and goes to every task.
 3. Improved consistent weighted sampling draws shingles in proportion to their TF-IDF weight. Two texts
    draw the same sample with the probability of their weighted Jaccard similarity. Samples are banded.
-4. Each band's bucket is linked as a star around one of its texts, and every link is checked by the exact
+4. Each band's bucket is linked as stars around a few of its texts, and every link is checked by the exact
    weighted Jaccard similarity of the two whole texts. Buckets that still hold several classes are linked
    again around other texts, until a round finds nothing new. The work grows with a bucket's length, not
    with its square.
@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +35,7 @@ from arari.llm.common import (
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
+CENTRES = 3
 FREQUENCY_BITS = 18
 POOL_BITS = 13
 STEPS = 16  # levels of the logarithm of a weight, per unit
@@ -165,32 +164,35 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
 
 
 def components(links: DataFrame) -> DataFrame:
-    """The smallest key of its connected component (``class``) for each key in ``links`` (a, b)."""
-    both = stored(links.union(links.select("b", "a")).distinct())
-    found = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).select(
-        "node", F.least("node", "to").alias("class"))
+    """The smallest key of its connected component (``class``) for each key (``node``) in ``links`` (a, b)."""
+    ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")),
+                                          F.struct("a", F.col("a").alias("b")),
+                                          F.struct(F.col("b").alias("a"), "b"))).alias("x")).select("x.a", "x.b")
+    both = stored(ends.distinct())  # with each key as its own neighbour
+    found = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class"))
     while True:
-        near = both.join(found, both["b"] == found["node"]).groupBy(F.col("a").alias("node")).agg(
-            F.min("class").alias("near"))
-        step = found.join(near, "node").select("node", "class", F.least("class", "near").alias("next"))
-        jump = step.select(F.col("node").alias("next"), F.col("next").alias("far"))
-        moved = stored(step.join(jump, "next").select("node", "class", F.least("next", "far").alias("next")))
+        near = both.join(found, both["b"] == found["node"]).groupBy("a").agg(
+            F.min("class").alias("next"), F.min(F.when(F.col("a") == F.col("b"), F.col("class"))).alias("class"))
+        jump = found.select(F.col("node").alias("next"), F.col("class").alias("far"))
+        moved = stored(near.join(jump, "next").select(F.col("a").alias("node"), "class",
+                                                      F.least("next", "far").alias("next")))
         found = moved.select("node", F.col("next").alias("class"))
         if moved.where(F.col("class") != F.col("next")).isEmpty():
             return found
 
 
-def _stars(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text of a bucket with the bucket's centre for this turn, where they are not in one class yet."""
-    centre = F.min(F.struct(F.xxhash64("text_key", F.lit(turn), "bucket").alias("order"), F.col("text_key").alias("b"),
-                            F.col("class").alias("to"))).alias("centre")
-    mixed = buckets.groupBy("bucket").agg(centre, F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low != high").select("bucket", "centre.b", "centre.to")
+def _stars(buckets: DataFrame, turn: int, centres: int = CENTRES) -> DataFrame:
+    """Pairs of each text of a bucket with the bucket's centres for this turn, where they are not in one class yet."""
+    best = [F.min(F.struct(F.xxhash64("text_key", F.lit(turn * centres + k), "bucket").alias("order"),
+                           F.col("text_key").alias("b"), F.col("class").alias("to"))) for k in range(centres)]
+    mixed = buckets.groupBy("bucket").agg(F.array(*best).alias("centres"), F.min("class").alias("low"),
+                                          F.max("class").alias("high")).where("low != high")
+    mixed = mixed.select("bucket", F.explode("centres").alias("centre")).select("bucket", "centre.b", "centre.to")
     return buckets.join(mixed, "bucket").where(F.col("class") != F.col("to")).select(
         F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY, again: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The class of each document (doc_id, text): one row per input row, with the smallest doc_id of its class.
 
     Equal texts share a class, among them all texts without any character; a null text is an empty one. A text
@@ -212,12 +214,11 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, again: int = 3)
         found = components(links)
         placed = buckets.join(found, buckets["text_key"] == found["node"], "left").select(
             "text_key", "bucket", F.coalesce("class", "text_key").alias("class"))
-        more = reduce(DataFrame.union, [_stars(placed, turn + k) for k in range(again)]).distinct()
-        more = stored(more.join(tried, ["a", "b"], "left_anti"))
+        more = stored(_stars(placed, turn).join(tried, ["a", "b"], "left_anti"))
         new = stored(similar_pairs(more, texts, idf, least))
         if new.isEmpty():
             break
-        tried, links, turn = tried.union(more), links.union(new), turn + again
+        tried, links, turn = tried.union(more), links.union(new), turn + 1
     classed = rows.join(found, rows["text_key"] == found["node"], "left").select(
         "doc_id", F.coalesce("class", "text_key").alias("class"))
     first = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
