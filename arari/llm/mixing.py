@@ -65,14 +65,15 @@ def select_mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, flo
     ``docs`` has doc_id, tokens and the ``levels``; a null level is a category of its own with an empty name.
     The result has one row per document and epoch, with ``taken``: the tokens of the prefix that the budget
     covers. Only the last document of a leaf can be taken in part. Documents without tokens come along
-    where their place in the order lies before the end of the prefix.
+    where their place in the order lies before the end of the prefix, or once if their leaf has no tokens at all.
     """
     docs = docs.select("doc_id", F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
                        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in levels]).checkpoint()
     leaves = docs.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).checkpoint()
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     leaves = leaf_budgets(leaves, levels, weights, share * total, epochs).withColumnRenamed("tokens", "leaf_tokens")
-    leaves = leaves.withColumn("full", F.floor(F.col("budget") / F.greatest("leaf_tokens", F.lit(1)) + 1e-9))
+    whole = F.floor(F.col("budget") / F.greatest("leaf_tokens", F.lit(1)) + 1e-9)
+    leaves = leaves.withColumn("full", F.when(F.col("leaf_tokens") == 0, 1).otherwise(whole))
     leaves = leaves.withColumn("rest", F.round(F.col("budget") - F.col("full") * F.col("leaf_tokens")).cast("long"))
     # Every epoch has an order of its own: a hash of seed, epoch and id, dealt over buckets by its leading bits.
     rows = docs.join(leaves.select(*levels, "full", "rest"), list(levels))
