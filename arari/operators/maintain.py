@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ from arari.sources import snapshot as snap
 from arari.sources.ledger import COST, KEY, SALES, Ledger
 from arari.sources.schema import AMOUNT_SUM, SIZE_MAX
 
-# Largest dimension list expanded per row by the seeder; larger ones are refused.
-_MAX_EXPANDED_DIMENSION = 10_000
-
 
 def version_name(*parts) -> str:
     """A deterministic version name for a change, so a rerun targets the same folders."""
@@ -36,8 +34,14 @@ def _count_row(spark: SparkSession, names: list[str], values: list[int]) -> Data
     return spark.createDataFrame([tuple(int(v) for v in values)], schema)
 
 
-def _manifest_of(spark: SparkSession, root: str, source: str) -> dict[str, list[str]]:
-    return snap.current_manifest(spark, root) or snap.base_manifest(source)
+def _start(ledger: Ledger, source: str, root: str, version: str) -> tuple[Ledger, int, dict, dict | None]:
+    """The tables that the change ``version`` works on, and where it stands (see ``before_change``).
+
+    They are those of the version published before it; ``ledger`` only counts while nothing is published.
+    """
+    spark = ledger.companies.sparkSession
+    at, before, applied = snap.before_change(spark, root, source, version)
+    return (snap.read_tables(spark, before) if at else ledger), at, dict(before), applied
 
 
 # ---------------------------------------------------------------------------- delete
@@ -50,6 +54,8 @@ def delete_with_children(ledger: Ledger, source: str, root: str, start=None, end
     stay). Both new tables are written, then published together.
     """
     spark = ledger.companies.sparkSession
+    version = version_name("delete", source, start, end)
+    ledger, at, manifest, applied = _start(ledger, source, root, version)
     headers = ledger.headers(SALES)
     items = ledger.items(SALES)
     if start is None and end is None:
@@ -61,14 +67,12 @@ def delete_with_children(ledger: Ledger, source: str, root: str, start=None, end
     kept_headers = headers.where(~gone)
     kept_items = items.join(deleted_ids, SALES.header_fk, "left_anti").select(*items.columns)
 
-    version = version_name("delete", source, start, end)
     base = f"{root.rstrip('/')}/data/{version}"
-    manifest = dict(_manifest_of(spark, root, source))
-    if snap.current_version(spark, root) != version:
+    if applied is None:
         manifest[SALES.headers] = [snap.write_table(kept_headers, f"{base}/{SALES.headers}")]
         manifest[SALES.items] = [snap.write_table(kept_items, f"{base}/{SALES.items}")]
-        snap.publish(spark, root, version, manifest)
-    after = snap.read_current(spark, root)
+        snap.publish(spark, root, version, manifest, at)
+    after = snap.read_tables(spark, applied or manifest)
     h_in, i_in = headers.count(), items.count()
     h_left, i_left = after.headers(SALES).count(), after.items(SALES).count()
     return _count_row(
@@ -92,6 +96,8 @@ def append_reports(ledger: Ledger, source: str, root: str, start, end) -> DataFr
     """
     spark = ledger.companies.sparkSession
     s, e = check_range(start, end)
+    version = version_name("append", source, s, e)
+    ledger, at, manifest, applied = _start(ledger, source, root, version)
     headers = ledger.headers(SALES)
     inside = F.coalesce(in_range("target_date", s, e), F.lit(False))
     base_h = headers.where(~inside)
@@ -135,12 +141,10 @@ def append_reports(ledger: Ledger, source: str, root: str, start, end) -> DataFr
     new_h_rows = new_h.select("id", *KEY, SALES.title_col, now.alias("created_at"), now.alias("updated_at"))
     new_i_rows = new_i.select("*", now.alias("created_at"), now.alias("updated_at"))
 
-    version = version_name("append", source, s, e)
     base = f"{root.rstrip('/')}/data/{version}"
-    if snap.current_version(spark, root) != version:
+    if applied is None:
         if not clash.isEmpty():
             raise ValueError("batch repeats an existing header key; nothing appended")
-        manifest = dict(_manifest_of(spark, root, source))
         snap.write_table(quarantined, f"{base}/quarantine")
         manifest[SALES.headers] = [
             snap.write_table(base_h, f"{base}/base_headers"),
@@ -150,7 +154,7 @@ def append_reports(ledger: Ledger, source: str, root: str, start, end) -> DataFr
             snap.write_table(base_i, f"{base}/base_items"),
             snap.write_table(new_i_rows, f"{base}/new_items"),
         ]
-        snap.publish(spark, root, version, manifest)
+        snap.publish(spark, root, version, manifest, at)
 
     new_headers = spark.read.parquet(f"{base}/new_headers")
     new_items = spark.read.parquet(f"{base}/new_items")
@@ -179,11 +183,11 @@ SIZES = ["S", "M", "L", "XL"]
 PRICE_CENTS = {"sales": (1000, 5999), "cost": (500, 3499)}
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(_MAX_EXPANDED_DIMENSION + 1).collect()
-    if len(rows) > _MAX_EXPANDED_DIMENSION:
-        raise ValueError(f"{what} has more than {_MAX_EXPANDED_DIMENSION} rows")
-    return rows
+def _placed(ids: DataFrame, name: str) -> tuple[DataFrame, F.Column]:
+    """Ids as column ``name`` with their distance from the smallest, and the length of the range they span."""
+    low = ids.agg(F.min("id")).scalar()
+    return (ids.select(F.col("id").alias(name), (F.col("id") - low).alias(f"{name}_at")),
+            ids.agg(F.max("id") - F.min("id") + 1).scalar())
 
 
 def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> DataFrame:
@@ -197,24 +201,22 @@ def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> Da
     spark = ledger.companies.sparkSession
     last = as_date(end)
     first = last - dt.timedelta(days=6)
-    warehouses = [r["id"] for r in _bounded_rows(ledger.warehouses.select("id").orderBy("id"), "warehouse_bases")]
     version = version_name("seed", source, last, seed)
     base = f"{root.rstrip('/')}/data/{version}"
-    published = snap.current_version(spark, root) == version
-    manifest = dict(_manifest_of(spark, root, source))
+    ledger, at, manifest, applied = _start(ledger, source, root, version)
+    published = applied is not None
+    manifest = dict(applied) if published else manifest
+    warehouses, n_warehouses = _placed(ledger.warehouses, "warehouse_base_id")
+    companies, _ = _placed(ledger.companies, "company_id")
     outputs = []
     for sd in (SALES, COST):
-        titles = [r["id"] for r in _bounded_rows(ledger.titles(sd).select("id").orderBy("id"), sd.titles)]
+        titles, n_titles = _placed(ledger.titles(sd), "title_id")
         lo, hi = PRICE_CENTS[sd.name]
-        cmin = ledger.companies.agg(F.min("id")).scalar()
-        grid = ledger.companies.select(F.col("id").alias("company_id")).select(
-            "company_id",
-            F.posexplode(F.array(*[F.lit(w).cast("bigint") for w in warehouses])).alias("w_pos", "warehouse_base_id"),
-        )
-        grid = grid.select(
-            "*", F.posexplode(F.array(*[F.lit(t).cast("bigint") for t in titles])).alias("t_pos", "title_id")
-        ).select("*", F.posexplode(F.sequence(F.lit(first), F.lit(last))).alias("d_pos", "target_date"))
-        local = (((F.col("company_id") - cmin) * len(warehouses) + F.col("w_pos")) * len(titles) + F.col("t_pos")) * 7 + F.col("d_pos")
+        # Every combination is asked for, so the grid is a plain product of the three lists.
+        grid = companies.crossJoin(warehouses).crossJoin(titles).select(
+            "*", F.posexplode(F.sequence(F.lit(first), F.lit(last))).alias("d_pos", "target_date"))
+        local = ((F.col("company_id_at") * n_warehouses + F.col("warehouse_base_id_at")) * n_titles
+                 + F.col("title_id_at")) * 7 + F.col("d_pos")
         max_h = ledger.headers(sd).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         max_i = ledger.items(sd).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
         keyhash = F.xxhash64(F.lit(seed), F.lit(sd.name), "company_id", "warehouse_base_id", "target_date", "title_id")
@@ -227,7 +229,7 @@ def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> Da
         quantity = (F.pmod(h2, F.lit(100)) + 10).cast("int")
         cents = F.pmod(F.xxhash64(h2, F.lit("price")), F.lit(hi - lo + 1)) + lo
         price = (cents.cast("decimal(9,0)") / 100).cast("decimal(9,3)")
-        now = F.lit(dt.datetime.combine(last, dt.time(23, 0))).cast("timestamp_ntz")
+        now = F.lit(f"{last} 23:00:00").cast("timestamp_ntz")
         item_rows = lines.select(
             (max_i + 1 + F.col("_local") * 4 + F.col("i")).alias("id"),
             F.col("id").alias(sd.header_fk),
@@ -265,7 +267,7 @@ def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> Da
             )
         )
     if not published:
-        snap.publish(spark, root, version, manifest)
+        snap.publish(spark, root, version, manifest, at)
     if not outputs:
         schema = "side string, company_id bigint, warehouse_base_id bigint, target_date date, title_id bigint, item_count int, amount_total decimal(23,3)"
         return spark.createDataFrame([], schema)
@@ -278,22 +280,28 @@ def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> Da
 # ---------------------------------------------------------------------------- corrections
 
 
-def write_corrected_items(ledger: Ledger, source: str, root: str, corrected: dict[str, DataFrame], tag: str) -> str:
-    """Publish corrected item tables (name -> rows) as a new version; returns the version."""
+def write_corrected_items(ledger: Ledger, source: str, root: str, correct: Callable[[Ledger], dict[str, DataFrame]],
+                          tag: str) -> str:
+    """Publish corrected item tables as a new version; returns the version.
+
+    ``correct`` gives the new rows by table name for the current ledger. ``tag`` names the correction with all
+    its parameters: a tag that was applied before is not applied again.
+    """
     spark = ledger.companies.sparkSession
     version = version_name(tag, source)
-    if snap.current_version(spark, root) != version:
-        manifest = dict(_manifest_of(spark, root, source))
+    ledger, at, manifest, applied = _start(ledger, source, root, version)
+    if applied is None:
         base = f"{root.rstrip('/')}/data/{version}"
-        for name, df in corrected.items():
+        for name, df in correct(ledger).items():
             manifest[name] = [snap.write_table(df, f"{base}/{name}")]
-        snap.publish(spark, root, version, manifest)
+        snap.publish(spark, root, version, manifest, at)
     return version
 
 
 # ---------------------------------------------------------------------------- retention
 
 TIERS = ("active", "archive", "backup", "beyond")
+NO_HEADER = "no_header"  # tier of items whose header does not exist
 
 
 def retention_tier(d: F.Column, as_of: dt.date) -> F.Column:
@@ -311,7 +319,7 @@ def retention_tiers(ledger: Ledger, as_of, out_dir: str | None = None) -> DataFr
     """Header counts per (table, tier); with ``out_dir`` also lay headers and items out by tier.
 
     Items follow their header's tier through a join on the header id (AQE splits a
-    hot header's item partition).
+    hot header's item partition); items without a header have a tier of their own.
     """
     day = as_date(as_of)
     counts = None
@@ -321,7 +329,8 @@ def retention_tiers(ledger: Ledger, as_of, out_dir: str | None = None) -> DataFr
             h.write.mode("overwrite").partitionBy("tier").parquet(f"{out_dir}/{sd.headers}")
             written = ledger.companies.sparkSession.read.schema(h.schema).parquet(f"{out_dir}/{sd.headers}")
             tiers = written.select(F.col("id").alias(sd.header_fk), "tier")
-            ledger.items(sd).join(tiers, sd.header_fk).write.mode("overwrite").partitionBy("tier").parquet(
+            laid = ledger.items(sd).join(tiers, sd.header_fk, "left").withColumn("tier", F.coalesce("tier", F.lit(NO_HEADER)))
+            laid.write.mode("overwrite").partitionBy("tier").parquet(
                 f"{out_dir}/{sd.items}"
             )
             h = written

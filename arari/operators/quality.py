@@ -95,12 +95,12 @@ CONFORM_TABLES = (SALES.headers, SALES.items, COST.headers, COST.items)
 def conform_split(ledger: Ledger, table: str, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(good rows with missing audit stamps set to ``now``, rejected (table_name, row_id, reason))."""
     df = _row_reasons(ledger[table], table)
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     good = (
         df.where(F.size("_reasons") == 0)
         .drop("_reasons")
         .withColumn("created_at", F.coalesce("created_at", stamp))
-        .withColumn("updated_at", F.coalesce("updated_at", F.col("created_at")))
+        .withColumn("updated_at", F.coalesce("updated_at", stamp))
     )
     rejected = df.where(F.size("_reasons") > 0).select(
         F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.explode("_reasons").alias("reason")
@@ -349,7 +349,9 @@ def quality_grades(ledger: Ledger, now: dt.datetime, as_of, days: int = 30) -> D
         m = ledger.headers(sd).agg(F.max("created_at").alias("t"))
         latest = m if latest is None else latest.unionByName(m)
     latest_at = latest.agg(F.max("t")).scalar()
-    lag_hours = (F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros(latest_at.cast("timestamp"))) / F.lit(3.6e9)
+    # From its text, ``now`` is a wall-clock time like the stored ones, whatever the time zone of the driver.
+    now_at = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    lag_hours = (F.unix_micros(now_at.cast("timestamp")) - F.unix_micros(latest_at.cast("timestamp"))) / F.lit(3.6e9)
 
     series = trend_run(ledger, as_of, days).series
     filled = series.agg(F.struct(F.sum(F.col("filled").cast("long")).alias("f"), F.count(F.lit(1)).alias("n"))).scalar()

@@ -336,8 +336,9 @@ def clamp_amounts(spark: SparkSession, path: str) -> DataFrame:
     """Line amounts capped at 100,000 and floored at zero, published as corrected item tables."""
     ledger = read_ledger(spark, path)
     root = new_run_dir(spark, "clamp_amounts")
-    corrected = {sd.items: quality.clamp_items(ledger, sd, 100_000) for sd in (SALES, COST)}
-    maintain.write_corrected_items(ledger, path, root, corrected, "clamp")
+    maintain.write_corrected_items(
+        ledger, path, root, lambda now: {sd.items: quality.clamp_items(now, sd, 100_000) for sd in (SALES, COST)}, "clamp 100000"
+    )
     return quality.clamp_amounts(ledger, 100_000)
 
 

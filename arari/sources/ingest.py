@@ -92,10 +92,11 @@ def _natural_key(settled: DataFrame, title_col: str) -> DataFrame:
 
 def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
     """Ingest the eight ledger tables of ``source`` into a snapshot under ``root``."""
-    version = version_name("ingest", source)
+    version = version_name("ingest", source, snap.fingerprint(spark, source))
     base = f"{root.rstrip('/')}/data/{version}"
     counts_path = f"{base}/_counts"
-    if snap.current_version(spark, root) == version:
+    at, _, applied = snap.before_change(spark, root, source, version)
+    if applied is not None:
         return IngestResult(root, version, spark.read.parquet(counts_path))
 
     manifest: dict[str, list[str]] = {}
@@ -157,5 +158,5 @@ def ingest_ledger(spark: SparkSession, source: str, root: str) -> IngestResult:
         "table_name string, rows_read bigint, rows_duplicate bigint, rows_quarantined bigint, rows_written bigint",
     )
     counts.coalesce(1).write.mode("overwrite").parquet(counts_path)
-    snap.publish(spark, root, version, manifest)
+    snap.publish(spark, root, version, manifest, at)
     return IngestResult(root, version, spark.read.parquet(counts_path))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from arari.operators import maintain
+from arari.operators import maintain, quality
 from arari.sources import ingest, snapshot
-from arari.sources.ledger import table_path
+from arari.sources.ledger import SALES, read_ledger, table_path
 from arari.sources.schema import SCHEMAS
 from builder import EDGE, STAMP, day, write_ledger
 
@@ -137,3 +138,37 @@ def test_ingest_counts_quarantine_and_rerun(spark, scratch):
 
 def test_table_path_naming():
     assert table_path("/x/", "companies") == "/x/companies.parquet"
+
+
+def _headers(spark, root):
+    return snapshot.read_current(spark, root)["sales_daily_reports"]
+
+
+def test_changes_build_on_each_other_and_apply_once(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    ledger, root = read_ledger(spark, source), f"{scratch}/versions"
+    first, second = (dt.date(2024, 12, 2), dt.date(2024, 12, 4))
+    maintain.delete_with_children(ledger, source, root, first, first)
+    maintain.delete_with_children(ledger, source, root, second, second)
+    assert _headers(spark, root).where(F.col("target_date").isin(first, second)).count() == 0
+    assert maintain.seed_week(ledger, source, root, "2031-01-07").count() > 0
+    maintain.delete_with_children(ledger, source, root, "2024-11-01", "2024-11-02")
+    n = _headers(spark, root).count()
+    maintain.seed_week(ledger, source, root, "2031-01-07")
+    assert _headers(spark, root).count() == n == _headers(spark, root).select("id").distinct().count()
+
+
+def test_another_limit_is_another_correction(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    ledger, root = read_ledger(spark, source), f"{scratch}/versions"
+    for limit in (1_000, 10):
+        maintain.write_corrected_items(
+            ledger, source, root, lambda now, limit=limit: {SALES.items: quality.clamp_items(now, SALES, limit)}, f"clamp {limit}")
+        assert snapshot.read_current(spark, root).items(SALES).agg(F.max("amount")).first()[0] == limit
+
+
+def test_a_change_that_lost_the_race_is_refused(spark, scratch):
+    snapshot.publish(spark, scratch, "one", {}, 0)
+    with pytest.raises(RuntimeError):
+        snapshot.publish(spark, scratch, "two", {}, 0)
+    assert snapshot.current_version(spark, scratch) == "one"
