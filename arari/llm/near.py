@@ -35,7 +35,7 @@ from arari.llm.common import (
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
-CENTRES = 3
+CENTRES = 4
 FREQUENCY_BITS = 18
 POOL_BITS = 13
 STEPS = 16  # levels of the logarithm of a weight, per unit
@@ -181,9 +181,13 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
-def _stars(buckets: DataFrame, turn: int, centres: int = CENTRES) -> DataFrame:
-    """Pairs of each text of a bucket with the bucket's centres for this turn, where they are not in one class yet."""
-    best = [F.min(F.struct(F.xxhash64("text_key", F.lit(turn * centres + k), "bucket").alias("order"),
+def _stars(buckets: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each text of a bucket with the bucket's centres for this turn, where they are not in one class yet.
+
+    Each turn has twice as many centres as the one before, while ever fewer buckets hold several classes.
+    """
+    centres = CENTRES << turn
+    best = [F.min(F.struct(F.xxhash64("text_key", F.lit(centres + k), "bucket").alias("order"),
                            F.col("text_key").alias("b"), F.col("class").alias("to"))) for k in range(centres)]
     mixed = buckets.groupBy("bucket").agg(F.array(*best).alias("centres"), F.min("class").alias("low"),
                                           F.max("class").alias("high")).where("low != high")

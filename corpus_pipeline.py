@@ -43,10 +43,10 @@ STAGES = [("quality classifier", good_quality), ("near duplicates", distinct), (
           ("source mixture", mixed), ("shards", sharded)]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs, out = read_named(spark, folder, "documents"), new_run_dir(spark, "corpus")
+def run(spark: SparkSession, path: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of the folder ``path``."""
+    docs, out = read_named(spark, path, "documents"), new_run_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{i}")
+        stage(spark, docs, path).write.parquet(f"{out}/{i}")
         docs = spark.read.parquet(f"{out}/{i}")
     return docs
