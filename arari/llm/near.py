@@ -6,9 +6,9 @@
 3. Improved consistent weighted sampling draws shingles in proportion to their TF-IDF weight. Two texts
    draw the same sample with the probability of their weighted Jaccard similarity. Samples are banded.
 4. Each band's bucket is linked as stars around a few of its texts, and every link is checked by the exact
-   weighted Jaccard similarity of the two whole texts. Buckets that still hold several classes are linked
-   again around other texts, until a round finds nothing new. The work grows with a bucket's length, not
-   with its square.
+   weighted Jaccard similarity of the two whole texts. A bucket of few texts is compared completely. Longer
+   ones that still hold several classes are linked again around more texts, until a round finds nothing new.
+   The work grows with a bucket's length, not with its square.
 5. Classes are the connected components of the links.
 """
 
@@ -35,7 +35,9 @@ from arari.llm.common import (
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
-CENTRES = 4
+CENTRES = 8
+KEPT_SHINGLES = 2_000_000
+SUMS = 64
 FREQUENCY_BITS = 18
 POOL_BITS = 13
 STEPS = 16  # levels of the logarithm of a weight, per unit
@@ -141,26 +143,75 @@ def text_bands(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return with_result(docs, "bands", T.ArrayType(T.LongType()), whole_text(), work)
 
 
+def text_sums(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``texts`` with the weight of each one's shingles, summed in ``SUMS`` groups of shingles."""
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
+
+    def work(column):
+        sums = []
+        for found in shingles(column):
+            h, w = _weighted(found, shared.value)
+            sums.append(np.bincount((h % np.uint64(SUMS)).astype(np.int64), w, SUMS).astype(np.float32).tobytes())
+        return pa.array(sums, pa.binary())
+
+    return with_result(texts, "sums", T.BinaryType(), F.col("text"), work)
+
+
+class Profiles(dict):
+    """Weighted shingles of the texts met last, by text key. ``KEPT_SHINGLES`` bounds the memory, not the result."""
+
+    def __init__(self, idf: np.ndarray) -> None:
+        super().__init__()
+        self.idf, self.held = idf, 0
+
+    def of(self, key: str, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if key not in self:
+            if self.held > KEPT_SHINGLES:
+                self.clear()
+                self.held = 0
+            self[key] = _weighted(next(shingles(text)), self.idf)
+            self.held += len(self[key][0]) + 100
+        return self[key]
+
+
+def _similar(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray], least: float) -> bool:
+    """Whether the weighted Jaccard similarity is ``least`` or more."""
+    (h, w), (other, weight) = one, two
+    _, at, to = np.intersect1d(h, other, assume_unique=True, return_indices=True)
+    low = np.minimum(w[at], weight[to]).sum(dtype=np.float64)
+    return low >= least * (w.sum(dtype=np.float64) + weight.sum(dtype=np.float64) - low) - 1e-6
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
-    """Those ``pairs`` (a, b) of text keys whose whole texts have a weighted Jaccard similarity of ``least`` or more."""
+    """Those ``pairs`` (a, b) of text keys whose whole texts have a weighted Jaccard similarity of ``least`` or more.
+
+    ``texts`` come from ``text_sums``. Two texts can't share more weight than their sums share. This rules out most
+    pairs before any text moves; the others are compared whole.
+    """
     shared = pairs.sparkSession.sparkContext.broadcast(idf)
 
+    def possible(batches):
+        for batch in batches:
+            one, two = (np.frombuffer(text_bytes(batch.column(x))[0], np.float32).reshape(-1, SUMS)
+                        for x in ("sums_a", "sums_b"))
+            low, total = np.minimum(one, two).sum(1, np.float64), one.sum(1, np.float64) + two.sum(1, np.float64)
+            yield batch.select(["a", "b"]).filter(pa.array(low * (1 + least) >= least * total * (1 - 1e-5)))
+
     def check(batches):
+        known = Profiles(shared.value)
         for batch in batches:
-            one = shingles(batch.column("text_a"))
-            kept, other, last = [], None, None
-            for i, (a, key) in enumerate(zip(one, batch.column("b").to_pylist(), strict=True)):
-                if key != last:
-                    other, last = _weighted(next(shingles(batch.column("text_b").slice(i, 1))), shared.value), key
-                h, w = _weighted(a, shared.value)
-                both, at, to = np.intersect1d(h, other[0], assume_unique=True, return_indices=True)
-                low = np.minimum(w[at], other[1][to]).sum(dtype=np.float64)
-                kept.append(low >= least * (w.sum(dtype=np.float64) + other[1].sum(dtype=np.float64) - low) - 1e-6)
+            keys = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)
+            kept = [_similar(known.of(a, batch.column("text_a").slice(i, 1)),
+                             known.of(b, batch.column("text_b").slice(i, 1)), least) for i, (a, b) in enumerate(keys)]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    one = texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a string, b string")
+    def with_both(found: DataFrame, column: str) -> DataFrame:
+        for end in "ab":
+            found = found.join(texts.select(F.col("text_key").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+        return found.select("a", "b", f"{column}_a", f"{column}_b")
+
+    near = with_both(pairs, "sums").mapInArrow(possible, "a string, b string")
+    return with_both(near, "text").mapInArrow(check, "a string, b string")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -181,18 +232,25 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
-def _stars(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text of a bucket with the bucket's centres for this turn, where they are not in one class yet.
+def _centres(buckets: DataFrame, turn: int) -> DataFrame:
+    """The centres (b, with its class as ``to``) for this turn of each bucket that holds several classes.
 
-    Each turn has twice as many centres as the one before, while ever fewer buckets hold several classes.
+    Each turn has sixteen times as many as the one before, drawn by a hash of the text, so that buckets with the
+    same texts share them. In a bucket with no more texts than that, all are centres, and later turns skip it.
     """
-    centres = CENTRES << turn
-    best = [F.min(F.struct(F.xxhash64("text_key", F.lit(centres + k), "bucket").alias("order"),
-                           F.col("text_key").alias("b"), F.col("class").alias("to"))) for k in range(centres)]
-    mixed = buckets.groupBy("bucket").agg(F.array(*best).alias("centres"), F.min("class").alias("low"),
+    most = CENTRES << 4 * turn
+    mixed = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"),
                                           F.max("class").alias("high")).where("low != high")
-    mixed = mixed.select("bucket", F.explode("centres").alias("centre")).select("bucket", "centre.b", "centre.to")
-    return buckets.join(mixed, "bucket").where(F.col("class") != F.col("to")).select(
+    if turn:
+        mixed = mixed.where(F.col("n") > most >> 4)
+    place = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
+    return stored(buckets.join(mixed, "bucket").where(place * F.col("n") < most).select(
+        "bucket", F.col("text_key").alias("b"), F.col("class").alias("to")))
+
+
+def _stars(buckets: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs of each text of a bucket with the bucket's centres, where they are not in one class yet."""
+    return buckets.join(centres, "bucket").where(F.col("class") != F.col("to")).select(
         F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b")).distinct()
 
 
@@ -210,19 +268,17 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"))
     wanted = buckets.select("text_key").distinct()
-    texts = stored(docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key", "left_semi"))
-    tried = stored(_stars(buckets.withColumn("class", F.col("text_key")), 0))
-    links = stored(similar_pairs(tried, texts, idf, least))
-    turn = 1
+    texts = docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key", "left_semi")
+    texts = stored(text_sums(texts, idf))
+    placed, links, turn = buckets.withColumn("class", F.col("text_key")), None, 0
     while True:
+        new = stored(similar_pairs(_stars(placed, _centres(placed, turn)), texts, idf, least))
+        if links is not None and new.isEmpty():
+            break
+        links, turn = new if links is None else links.union(new), turn + 1
         found = components(links)
         placed = buckets.join(found, buckets["text_key"] == found["node"], "left").select(
             "text_key", "bucket", F.coalesce("class", "text_key").alias("class"))
-        more = stored(_stars(placed, turn).join(tried, ["a", "b"], "left_anti"))
-        new = stored(similar_pairs(more, texts, idf, least))
-        if new.isEmpty():
-            break
-        tried, links, turn = tried.union(more), links.union(new), turn + 1
     classed = rows.join(found, rows["text_key"] == found["node"], "left").select(
         "doc_id", F.coalesce("class", "text_key").alias("class"))
     first = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
