@@ -209,6 +209,44 @@ def test_near_copies_share_a_class_and_others_do_not(spark, odd_docs, no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_every_similar_pair_of_a_long_bucket_is_linked(spark, monkeypatch):
+    """Pairs around the limit in one bucket, which takes several turns, against all pairs compared in plain Python."""
+    monkeypatch.setattr(near, "CENTRES", 1)
+    common = prose(120, 1)
+    texts = {f"{i:02}": f"{common} {prose(10 + i % 7 * 8, 50 + i // 3)} {prose(4 * (i % 3), 200 + i)}" for i in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "text_key string, text string")
+    idf = near.shingle_weights(docs)
+
+    def profile(text):
+        words = text.lower().split()
+        return collections.Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    def weight(shingle):
+        h, _ = next(near.shingles(near.pa.array([shingle])))
+        return float(idf[h[0] >> np.uint64(64 - near.FREQUENCY_BITS)])
+
+    weights = {}
+    for text in texts.values():
+        words = text.lower().split()
+        for i in range(len(words) - 4):
+            weights.setdefault(tuple(words[i:i + 5]), weight(" ".join(words[i:i + 5])))
+    own = {k: profile(x) for k, x in texts.items()}
+
+    def similarity(a, b):
+        low = sum(weights[x] * min(own[a][x], own[b][x]) for x in own[a] | own[b])
+        return low / sum(weights[x] * max(own[a][x], own[b][x]) for x in own[a] | own[b])
+
+    expected = {(a, b) for a in texts for b in texts if a < b and similarity(a, b) >= 0.8}
+    assert 5 < len(expected) < 600
+    bucket = docs.select("text_key", near.F.lit(1).alias("bucket"), near.F.col("text_key").alias("class"))
+    centres = [near._centres(bucket, turn) for turn in range(3)]
+    assert centres[1].count() < 40 and centres[2].count() == 40
+    pairs = near._stars(bucket, centres[2])
+    assert pairs.count() == 40 * 39 // 2
+    found = {(r.a, r.b) for r in near.similar_pairs(pairs, near.text_sums(docs, idf), idf).collect()}
+    assert found == expected
+
+
 def test_components_follow_long_chains(spark):
     chain = spark.createDataFrame([(f"{i:03}", f"{i + 1:03}") for i in range(40)] + [("x", "y")], "a string, b string")
     found = {r.node: r["class"] for r in near.components(chain).collect()}
