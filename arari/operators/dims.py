@@ -14,10 +14,6 @@ DIMENSIONS = ("companies", "warehouse_bases", "sales_account_titles", "cost_acco
 ALL_COMPANIES = "全社"
 ALL_WAREHOUSES = "全倉庫"
 
-# Largest warehouse table expanded per company row by the grid; a larger one is
-# combined through a distributed product instead.
-_MAX_GRID_WAREHOUSES = 10_000
-
 
 def list_dimension(ledger: Ledger, name: str) -> DataFrame:
     """id, code and name of every row of one dimension, unchanged, in id order."""
@@ -58,30 +54,7 @@ def scope_labels(ledger: Ledger, company_id: int | None, warehouse_id: int | Non
 
 
 def org_grid(ledger: Ledger) -> DataFrame:
-    """Every company x warehouse pair with names, ordered by names then ids.
-
-    Warehouses are a small fixed site list; they are expanded per company row as an
-    array, so the product is built by a narrow generator on the company scan. A
-    warehouse table above the bound falls back to a distributed product.
-    """
-    wh = warehouse_names(ledger)
-    rows = wh.limit(_MAX_GRID_WAREHOUSES + 1).collect()
-    companies = company_names(ledger)
-    if 0 < len(rows) <= _MAX_GRID_WAREHOUSES:
-        sites = F.array(
-            *[
-                F.struct(
-                    F.lit(r["warehouse_base_id"]).cast("bigint").alias("warehouse_base_id"),
-                    F.lit(r["warehouse_name"]).cast("string").alias("warehouse_name"),
-                )
-                for r in rows
-            ]
-        )
-        grid = companies.select("company_id", "company_name", F.explode(sites).alias("w")).select(
-            "company_id", "company_name", "w.warehouse_base_id", "w.warehouse_name"
-        )
-    else:
-        grid = companies.crossJoin(wh)
-    return grid.select("company_id", "company_name", "warehouse_base_id", "warehouse_name").orderBy(
+    """Every company x warehouse pair with names, ordered by names then ids."""
+    return company_names(ledger).crossJoin(warehouse_names(ledger)).orderBy(
         "company_name", "warehouse_name", "company_id", "warehouse_base_id"
     )

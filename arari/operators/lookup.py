@@ -1,7 +1,7 @@
 """Keyed lookups, lookup joins and value remapping on a chosen column of the sample tables.
 
-A batch of keys is a small table (its size is fixed by the caller, so it is broadcast);
-all lookups for the batch run as one distributed join instead of one query per key.
+A batch of keys is a table; all lookups for the batch run as one distributed join instead
+of one query per key.
 String columns are compared with the key's plain decimal text, exactly.
 """
 
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 SAMPLE_COLUMNS = ["id", "icol", "v16col", "v64col", "v255col", "v256col"]
 LOOKUP_COLUMNS = ("icol", "v16col", "v64col", "v255col", "v256col")
 
-# Largest key or mapping table that is broadcast; a larger one is joined by shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def key_range(spark: SparkSession, first: int = 1, last: int = 9_999) -> DataFrame:
     """Keys first..last as a bigint column ``lookup_key``."""
@@ -32,15 +29,10 @@ def _key_value(col: str) -> F.Column:
     return F.col("lookup_key") if col == "icol" else F.col("lookup_key").cast("string")
 
 
-def _small(df: DataFrame, bound: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``bound`` rows; otherwise leave the join to Spark."""
-    return F.broadcast(df) if df.limit(bound + 1).count() <= bound else df
-
-
 def lookup_rows(rows: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows whose ``col`` equals a key, with lookup_key; keys that match no row)."""
     _check_column(col)
-    k = _small(keys.select("lookup_key", _key_value(col).alias("_k")), MAX_BROADCAST_ROWS)
+    k = keys.select("lookup_key", _key_value(col).alias("_k"))
     hits = rows.join(k, rows[col] == k["_k"]).select("lookup_key", *[rows[c] for c in SAMPLE_COLUMNS])
     misses = keys.join(hits.select("lookup_key").distinct(), "lookup_key", "left_anti")
     return hits, misses
@@ -55,14 +47,14 @@ def lookup_join(left: DataFrame, right: DataFrame, col: str, keys: DataFrame) ->
     count with a generator.
     """
     _check_column(col)
-    k = _small(keys.select("lookup_key", _key_value(col).alias("_k")), MAX_BROADCAST_ROWS)
+    k = keys.select("lookup_key", _key_value(col).alias("_k"))
     left_counts = (
         left.join(k, left[col] == k["_k"])
         .groupBy("lookup_key")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     right_hits = right.join(k, right[col] == k["_k"]).select("lookup_key", *[right[c] for c in SAMPLE_COLUMNS])
-    pairs = right_hits.join(_small(left_counts, MAX_BROADCAST_ROWS), "lookup_key").select(
+    pairs = right_hits.join(left_counts, "lookup_key").select(
         "lookup_key", *SAMPLE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")
     )
     paired = pairs.drop("_copy")
@@ -82,6 +74,5 @@ def shift_mapping(spark: SparkSession, col: str, first: int = 1, last: int = 99_
 def remap_values(df: DataFrame, col: str, mapping: DataFrame) -> DataFrame:
     """Replace ``col`` by mapping.new where it equals mapping.old; applied once, nulls stay null."""
     m = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new")).dropDuplicates(["_old"])
-    m = _small(m, MAX_BROADCAST_ROWS)
     joined = df.join(m, df[col] == m["_old"], "left")
     return joined.select(*[F.coalesce(m["_new"], df[c]).alias(c) if c == col else df[c] for c in df.columns])
