@@ -14,9 +14,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +39,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
 CENTRES = 8
 KEPT_SHINGLES = 2_000_000
-SUMS = 64
+SUMS = 128
 FREQUENCY_BITS = 18
 POOL_BITS = 13
 STEPS = 16  # levels of the logarithm of a weight, per unit
@@ -151,10 +153,10 @@ def text_sums(texts: DataFrame, idf: np.ndarray) -> DataFrame:
         sums = []
         for found in shingles(column):
             h, w = _weighted(found, shared.value)
-            sums.append(np.bincount((h % np.uint64(SUMS)).astype(np.int64), w, SUMS).astype(np.float32).tobytes())
-        return pa.array(sums, pa.binary())
+            sums.append(np.bincount((h % np.uint64(SUMS)).astype(np.int64), w, SUMS).astype(np.float32))
+        return pa.array(sums, pa.list_(pa.float32()))
 
-    return with_result(texts, "sums", T.BinaryType(), F.col("text"), work)
+    return with_result(texts, "sums", T.ArrayType(T.FloatType()), F.col("text"), work)
 
 
 class Profiles(dict):
@@ -185,17 +187,9 @@ def _similar(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarr
 def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
     """Those ``pairs`` (a, b) of text keys whose whole texts have a weighted Jaccard similarity of ``least`` or more.
 
-    ``texts`` come from ``text_sums``. Two texts can't share more weight than their sums share. This rules out most
-    pairs before any text moves; the others are compared whole.
+    Further columns of ``pairs`` stay.
     """
-    shared = pairs.sparkSession.sparkContext.broadcast(idf)
-
-    def possible(batches):
-        for batch in batches:
-            one, two = (np.frombuffer(text_bytes(batch.column(x))[0], np.float32).reshape(-1, SUMS)
-                        for x in ("sums_a", "sums_b"))
-            low, total = np.minimum(one, two).sum(1, np.float64), one.sum(1, np.float64) + two.sum(1, np.float64)
-            yield batch.select(["a", "b"]).filter(pa.array(low * (1 + least) >= least * total * (1 - 1e-5)))
+    shared, names = pairs.sparkSession.sparkContext.broadcast(idf), pairs.columns
 
     def check(batches):
         known = Profiles(shared.value)
@@ -203,15 +197,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
             keys = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)
             kept = [_similar(known.of(a, batch.column("text_a").slice(i, 1)),
                              known.of(b, batch.column("text_b").slice(i, 1)), least) for i, (a, b) in enumerate(keys)]
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            yield batch.select(names).filter(pa.array(kept, pa.bool_()))
 
-    def with_both(found: DataFrame, column: str) -> DataFrame:
-        for end in "ab":
-            found = found.join(texts.select(F.col("text_key").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-        return found.select("a", "b", f"{column}_a", f"{column}_b")
-
-    near = with_both(pairs, "sums").mapInArrow(possible, "a string, b string")
-    return with_both(near, "text").mapInArrow(check, "a string, b string")
+    both = pairs
+    for end in "ab":
+        both = both.join(texts.select(F.col("text_key").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return both.select(*names, "text_a", "text_b").mapInArrow(check, pairs.schema)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -245,13 +236,42 @@ def _centres(buckets: DataFrame, turn: int) -> DataFrame:
         mixed = mixed.where(F.col("n") > most >> 4)
     place = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
     return stored(buckets.join(mixed, "bucket").where(place * F.col("n") < most).select(
-        "bucket", F.col("text_key").alias("b"), F.col("class").alias("to")))
+        "bucket", F.col("text_key").alias("b"), F.col("class").alias("to"), F.col("sums").alias("sums_b")))
+
 
+def _total(sums: str) -> Column:
+    return F.aggregate(sums, F.lit(0.0), lambda a, x: a + x)
 
-def _stars(buckets: DataFrame, centres: DataFrame) -> DataFrame:
-    """Pairs of each text of a bucket with the bucket's centres, where they are not in one class yet."""
-    return buckets.join(centres, "bucket").where(F.col("class") != F.col("to")).select(
-        F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b")).distinct()
+
+def _stars(buckets: DataFrame, centres: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Pairs of each text of a bucket with the bucket's centres and their classes, where they are not in one yet.
+
+    Two texts can't share more weight than the sums of their shingle groups share, and the lighter one of a similar
+    pair has ``least`` of the other's weight, so it is on the same or the next level of weight. Both rules only leave
+    out pairs that can't be similar, before any pair is made.
+    """
+    def level(total: str) -> Column:
+        return F.floor(F.log(total) / (1e-6 - math.log(least))).cast("int")
+
+    texts = buckets.withColumn("total", _total("sums")).withColumn("level", level("total"))
+    near = centres.withColumn("total_b", _total("sums_b")).withColumn("level", F.explode(
+        F.sequence(level("total_b") - 1, level("total_b") + 1)))
+    low = F.aggregate(F.zip_with("sums", "sums_b", lambda x, y: F.least(x, y)), F.lit(0.0), lambda a, x: a + x)
+    ends = F.array_sort(F.array(F.struct(F.col("text_key").alias("key"), "class"),
+                                F.struct(F.col("b").alias("key"), F.col("to").alias("class"))))
+    possible = low * (1 + least) >= (F.col("total") + F.col("total_b")) * (least * (1 - 1e-5))
+    return texts.join(near, ["bucket", "level"]).where((F.col("class") != F.col("to")) & possible).select(
+        ends.alias("x")).select(
+        F.col("x")[0]["key"].alias("a"), F.col("x")[1]["key"].alias("b"),
+        F.col("x")[0]["class"].alias("class_a"), F.col("x")[1]["class"].alias("class_b")).distinct()
+
+
+def _merged(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``texts`` (text_key, class, sums) after ``links`` have joined some of the classes."""
+    joined = components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct())
+    joined = joined.select(F.col("node").alias("class"), F.col("class").alias("now"))
+    return stored(texts.join(joined, "class", "left").select(
+        "text_key", F.coalesce("now", "class").alias("class"), "sums"))
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -269,18 +289,20 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     buckets = stored(buckets.join(shared, "bucket"))
     wanted = buckets.select("text_key").distinct()
     texts = docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key", "left_semi")
-    texts = stored(text_sums(texts, idf))
-    placed, links, turn = buckets.withColumn("class", F.col("text_key")), None, 0
+    texts, turn = stored(text_sums(texts, idf)), 0
+    known = texts.select("text_key", F.col("text_key").alias("class"), "sums")
     while True:
-        new = stored(similar_pairs(_stars(placed, _centres(placed, turn)), texts, idf, least))
-        if links is not None and new.isEmpty():
+        placed = buckets.join(known, "text_key")
+        centres = _centres(placed, turn)
+        if centres.isEmpty():
+            break
+        new = stored(similar_pairs(_stars(placed, centres, least), texts, idf, least))
+        if not new.isEmpty():
+            known = _merged(known, new)
+        elif turn > 1:
             break
-        links, turn = new if links is None else links.union(new), turn + 1
-        found = components(links)
-        placed = buckets.join(found, buckets["text_key"] == found["node"], "left").select(
-            "text_key", "bucket", F.coalesce("class", "text_key").alias("class"))
-    classed = rows.join(found, rows["text_key"] == found["node"], "left").select(
-        "doc_id", F.coalesce("class", "text_key").alias("class"))
+        turn += 1
+    classed = rows.join(known.drop("sums"), "text_key", "left").select("doc_id", F.coalesce("class", "text_key").alias("class"))
     first = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(first, "class").select("doc_id", "class_id", "class_size")
 

@@ -238,12 +238,13 @@ def test_every_similar_pair_of_a_long_bucket_is_linked(spark, monkeypatch):
 
     expected = {(a, b) for a in texts for b in texts if a < b and similarity(a, b) >= 0.8}
     assert 5 < len(expected) < 600
-    bucket = docs.select("text_key", near.F.lit(1).alias("bucket"), near.F.col("text_key").alias("class"))
+    bucket = near.text_sums(docs, idf).select(
+        "text_key", near.F.lit(1).alias("bucket"), near.F.col("text_key").alias("class"), "sums")
     centres = [near._centres(bucket, turn) for turn in range(3)]
     assert centres[1].count() < 40 and centres[2].count() == 40
     pairs = near._stars(bucket, centres[2])
-    assert pairs.count() == 40 * 39 // 2
-    found = {(r.a, r.b) for r in near.similar_pairs(pairs, near.text_sums(docs, idf), idf).collect()}
+    assert len(expected) <= pairs.count() < 40 * 39 // 2
+    found = {(r.a, r.b) for r in near.similar_pairs(pairs, docs, idf).collect()}
     assert found == expected
 
 
