@@ -79,7 +79,7 @@ def select_headers(
     end: dt.date | None = None,
     company_id: int | None = None,
     warehouse_id: int | None = None,
-    title_ids: DataFrame | list[int] | None = None,
+    title_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Headers of one side narrowed by date range, ids and titles.
 
@@ -93,9 +93,7 @@ def select_headers(
         h = h.where(F.col("company_id") == F.lit(company_id))
     if warehouse_id is not None:
         h = h.where(F.col("warehouse_base_id") == F.lit(warehouse_id))
-    if isinstance(title_ids, list):
-        h = h.where(F.col("title_id").isin(title_ids))
-    elif title_ids is not None:
+    if title_ids is not None:
         h = h.join(title_ids.select(F.col("id").alias("title_id")), "title_id", "left_semi")
     return h
 

@@ -17,46 +17,12 @@ from arari.operators.lines import headers_with_totals, select_headers
 from arari.sources.ledger import COST, KEY, SALES, Ledger, Side
 from arari.sources.schema import AMOUNT_SUM
 
-# Above this many matching title rows the title filter runs as a semi-join instead of
-# an IN list pushed into the scan.
-_MAX_TITLE_IDS = 10_000
 
-
-def title_ids(ledger: Ledger, s: str | Side, code: str | None) -> DataFrame | list[int] | None:
-    """Ids of the titles of one side whose code equals ``code`` ignoring case.
-
-    The title table is a dimension; its matching ids are fetched once (at most
-    ``_MAX_TITLE_IDS`` of them) so the header scan can filter on them directly. A
-    larger match falls back to a distributed semi-join.
-    """
+def title_ids(ledger: Ledger, s: str | Side, code: str | None) -> DataFrame | None:
+    """Ids of the titles of one side whose code equals ``code`` ignoring case; None when no code is given."""
     if code is None:
         return None
-    matches = ledger.titles(s).where(F.lower(F.col("code")) == F.lit(code.lower())).select("id")
-    rows = matches.limit(_MAX_TITLE_IDS + 1).collect()
-    if len(rows) > _MAX_TITLE_IDS:
-        return matches
-    return [r["id"] for r in rows if r["id"] is not None]
-
-
-def title_ids_by_side(ledger: Ledger, code: str | None) -> dict[str, DataFrame | list[int] | None]:
-    """:func:`title_ids` for both sides, looked up in one small query."""
-    if code is None:
-        return {SALES.name: None, COST.name: None}
-    tagged = None
-    for sd in (SALES, COST):
-        part = ledger.titles(sd).where(F.lower(F.col("code")) == F.lit(code.lower())).select(
-            F.lit(sd.name).alias("side"), "id"
-        )
-        tagged = part if tagged is None else tagged.unionByName(part)
-    rows = tagged.limit(2 * _MAX_TITLE_IDS + 1).collect()
-    out = {}
-    for sd in (SALES, COST):
-        ids = [r["id"] for r in rows if r["side"] == sd.name and r["id"] is not None]
-        if len(ids) > _MAX_TITLE_IDS or len(rows) > 2 * _MAX_TITLE_IDS:
-            out[sd.name] = ledger.titles(sd).where(F.lower(F.col("code")) == F.lit(code.lower())).select("id")
-        else:
-            out[sd.name] = ids
-    return out
+    return ledger.titles(s).where(F.lower(F.col("code")) == F.lit(code.lower())).select("id")
 
 
 def daily_totals(
@@ -92,7 +58,7 @@ def org_day_totals(ledger: Ledger, s: str | Side, title: str | None = None) -> D
 
 def active_keys(ledger: Ledger, title: str | None = None) -> DataFrame:
     """Distinct (company, warehouse, day) with a header on either side."""
-    ids = title_ids_by_side(ledger, title)
+    ids = {sd.name: title_ids(ledger, sd, title) for sd in (SALES, COST)}
     parts = []
     for sd in (SALES, COST):
         parts.append(select_headers(ledger, sd, title_ids=ids[sd.name]).select(*KEY))
@@ -124,7 +90,7 @@ def side_measures(
     Columns: KEY, header_id, side, sales_amount, cost_amount, sales_quantity,
     cost_quantity, sales_rows, cost_rows (rows = 1 per header).
     """
-    ids = title_ids_by_side(ledger, title)
+    ids = {sd.name: title_ids(ledger, sd, title) for sd in (SALES, COST)}
     selected = {
         sd.name: select_headers(ledger, sd, start, end, company_id, warehouse_id, ids[sd.name]) for sd in (SALES, COST)
     }

@@ -78,8 +78,9 @@ def period_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def period_digest(spark: SparkSession, path: str) -> DataFrame:
-    """One-row period message: scope labels, totals and the latest ten days."""
-    return reports.period_run(read_ledger(spark, path), START, END).digest
+    """One-row period message (scope labels, totals, latest ten days), also written as a JSON document."""
+    digest = reports.period_run(read_ledger(spark, path), START, END).digest
+    return exports.deliver_document(digest, new_run_dir(spark, "period_digest"))
 
 
 def latest_days(spark: SparkSession, path: str) -> DataFrame:
@@ -99,13 +100,15 @@ def title_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def company_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per-company totals of the org-day report plus one grand-total row."""
-    return reports.company_summary(reports.org_day_report(read_ledger(spark, path), START, END))
+    return reports.company_summary(reports.org_day_rows(read_ledger(spark, path), START, END))
 
 
 def org_day_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Write the org-day report as one named CSV file and return its data lines as fields."""
+    """Write the org-day report as one named CSV file, print company totals and return the file's lines as fields."""
     out = new_run_dir(spark, "org_day_csv_export")
-    return exports.org_day_csv_export(read_ledger(spark, path), START, END, out).rows
+    rows = exports.org_day_csv_export(read_ledger(spark, path), START, END, out).rows
+    company_summary(spark, path).show(truncate=False)
+    return rows
 
 
 def masked_csv_export(spark: SparkSession, path: str) -> DataFrame:
@@ -172,8 +175,8 @@ def top_orgs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def trend_digest(spark: SparkSession, path: str) -> DataFrame:
-    """One-row trend message: overall statistics and the top three organisations."""
-    return _run(spark, path).digest()
+    """One-row trend message (overall statistics, top three organisations), also written as a JSON document."""
+    return exports.deliver_document(_run(spark, path).digest(), new_run_dir(spark, "trend_digest"))
 
 
 def scale_series(spark: SparkSession, path: str) -> DataFrame:
@@ -197,8 +200,8 @@ def period_change(spark: SparkSession, path: str) -> DataFrame:
 
 
 def weekly_alert(spark: SparkSession, path: str) -> DataFrame:
-    """Weekly check: week-over-week change plus the overall alert level, as one row."""
-    return trends.weekly_alert(read_ledger(spark, path), AS_OF)
+    """Weekly check (week-over-week change, overall alert level) as one row, also written as a JSON document."""
+    return exports.deliver_document(trends.weekly_alert(read_ledger(spark, path), AS_OF), new_run_dir(spark, "weekly_alert"))
 
 
 def profit_forecast(spark: SparkSession, path: str) -> DataFrame:
@@ -262,16 +265,18 @@ def _sample(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def lookup_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Sample rows whose icol equals a key from 1 to 9,999."""
-    hits, _ = lookup.lookup_rows(_sample(spark, path, "sample_rows"), LOOKUP_COLUMN, lookup.key_range(spark))
+    """Sample rows whose icol equals a key from 1 to 9,999; keys without a row are written to a table of their own."""
+    hits, missing = lookup.lookup_rows(_sample(spark, path, "sample_rows"), LOOKUP_COLUMN, lookup.key_range(spark))
+    missing.write.parquet(f"{new_run_dir(spark, 'lookup_rows')}/unmatched")
     return hits
 
 
 def lookup_join(spark: SparkSession, path: str) -> DataFrame:
-    """For keys 1 to 9,999, matching sample-table pairs on icol, as right-side rows."""
-    pairs, _ = lookup.lookup_join(
+    """For keys 1 to 9,999, matching sample-table pairs on icol, as right-side rows; keys without a pair are written apart."""
+    pairs, missing = lookup.lookup_join(
         _sample(spark, path, "sample_rows"), _sample(spark, path, "sample_matches"), LOOKUP_COLUMN, lookup.key_range(spark)
     )
+    missing.write.parquet(f"{new_run_dir(spark, 'lookup_join')}/unmatched")
     return pairs
 
 
