@@ -8,7 +8,7 @@
 4. Each band's bucket is linked as stars around a few of its texts, and every link is checked by the exact
    weighted Jaccard similarity of the two whole texts. A bucket of few texts is compared completely. Longer
    ones that still hold several classes are linked again around more texts, until a round finds nothing new.
-   The work grows with a bucket's length, not with its square.
+   Sums of weights rule out pairs that can't be similar before they are made.
 5. Classes are the connected components of the links.
 """
 
