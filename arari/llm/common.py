@@ -129,8 +129,10 @@ def text_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tu
 
 
 def word_grams(h: np.ndarray, n: int) -> np.ndarray:
-    """Hash of every ``n`` consecutive words."""
-    out = h[:len(h) - n + 1] if len(h) >= n else h[:0]
+    """Hash of every ``n`` consecutive words; fewer words have none."""
+    if len(h) < n:
+        return h[:0]
+    out = h[:len(h) - n + 1]
     for i in range(1, n):
         out = mix(out, h[i:len(h) - n + 1 + i])
     return out

@@ -136,6 +136,15 @@ def test_every_shared_window_is_found(spark, monkeypatch, block):
         i: plain_leaks(t, items) for i, t in enumerate(texts)}
 
 
+def test_a_table_of_one_short_document_has_its_leaks(spark):
+    items = [(1, prose(40, 1)), (2, " ".join(prose(40, 1).split()[:3]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for n in range(13):
+        text = " ".join(items[0][1].split()[:n])
+        row = leakage.with_leaks(spark.createDataFrame([(n, text)], "doc_id long, text string").coalesce(1), benchmark).first()
+        assert (row.leaks.n_words, row.leaks.n_hit, row.leaks["items"]) == plain_leaks(text, items)
+
+
 def test_archives_give_pages_back_and_store_equal_payloads_once(spark, tmp_path):
     pages = spark.createDataFrame([(5, "http://a.example/ü x", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "v", ""),
                                    (7, "w\r\nX: y", "z" * 3_000_000)], "page_id long, url string, html string")
