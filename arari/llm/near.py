@@ -1,8 +1,8 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF shingles.
 
 1. Equal texts are one node, so copies cost no comparisons.
-2. Document frequencies of five-word shingles are counted over the whole corpus in a fixed number of hash
-   buckets; the table has the same size for any corpus and goes to every task.
+2. Document frequencies of five-word shingles are counted over all different texts in a fixed number of hash
+   buckets; the table has the same size for any corpus and goes to every task. Copies don't change them.
 3. Improved consistent weighted sampling draws shingles in proportion to their TF-IDF weight. Two texts
    draw the same sample with the probability of their weighted Jaccard similarity. Samples are banded.
 4. Each band's bucket is linked as stars around a few of its texts, and every link is checked by the exact
@@ -64,7 +64,7 @@ def shingles(texts: pa.Array):
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency per hash bucket, counted over every text."""
+    """Inverse document frequency per hash bucket, counted over every row of ``docs``."""
     size = 1 << FREQUENCY_BITS
 
     def count(batches):
@@ -281,15 +281,14 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     without words only matches equal texts. A null doc_id stays and takes part like any other row.
     """
     docs = docs.select("doc_id", whole_text().alias("text")).withColumn("text_key", F.md5(F.col("text").cast("binary")))
-    idf = shingle_weights(docs)
-    rows = stored(text_bands(docs, idf).select("doc_id", "text_key", "bands"))
-    buckets = rows.groupBy("text_key").agg(F.first("bands").alias("bands")).select(
-        "text_key", F.explode("bands").alias("bucket"))
+    rows = stored(docs.select("doc_id", "text_key"))
+    texts = stored(docs.groupBy("text_key").agg(F.first("text").alias("text")))
+    idf = shingle_weights(texts)
+    buckets = stored(text_bands(texts, idf).select("text_key", F.explode("bands").alias("bucket")))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = stored(buckets.join(shared, "bucket"))
     wanted = buckets.select("text_key").distinct()
-    texts = docs.groupBy("text_key").agg(F.first("text").alias("text")).join(wanted, "text_key", "left_semi")
-    texts, turn = stored(text_sums(texts, idf)), 0
+    texts, turn = stored(text_sums(texts.join(wanted, "text_key", "left_semi"), idf)), 0
     known = texts.select("text_key", F.col("text_key").alias("class"), "sums")
     while True:
         placed = buckets.join(known, "text_key")

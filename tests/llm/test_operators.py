@@ -218,6 +218,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark, odd_docs, no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_exact_copies_do_not_hide_near_copies(spark):
+    base = prose(100, 1).split()
+    rows = [" ".join(base)] * 3_000 + [prose(100, 100 + i) for i in range(300)]
+    for at in (20, 45, 70):
+        rows.append(" ".join([*base[:at], "changed", *base[at + 1:]]))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    assert found == {i: 0 if i < 3_000 or i >= 3_300 else i for i in range(len(rows))}
+
+
 def test_every_similar_pair_of_a_long_bucket_is_linked(spark, monkeypatch):
     """Pairs around the limit in one bucket, which takes several turns, against all pairs compared in plain Python."""
     monkeypatch.setattr(near, "CENTRES", 1)
