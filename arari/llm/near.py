@@ -7,7 +7,8 @@
    draw the same sample with the probability of their weighted Jaccard similarity. Samples are banded.
 4. Each band's bucket is linked as stars around a few of its texts, and every link is checked by the exact
    weighted Jaccard similarity of the two whole texts. A bucket of few texts is compared completely. Longer
-   ones that still hold several classes are linked again around more texts, until a round finds nothing new.
+   ones that still hold several classes are linked again around more texts. Those that stay mixed are split by
+   the rarest shingles of their texts, which every similar pair shares in part, and compared completely.
    Sums of weights rule out pairs that can't be similar before they are made.
 5. Classes are the connected components of the links.
 """
@@ -37,7 +38,7 @@ from arari.llm.common import (
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
-CENTRES = 8
+CENTRES, TURNS = 8, 3
 KEPT_SHINGLES = 2_000_000
 SUMS = 128
 FREQUENCY_BITS = 18
@@ -223,17 +224,26 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """The rows (text_key, bucket) of buckets that hold several texts."""
+    buckets = stored(buckets)
+    return stored(buckets.join(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket"))
+
+
+def _mixed(buckets: DataFrame, turn: int) -> DataFrame:
+    """Buckets of several classes, with their number of texts, that the turns before ``turn`` haven't compared completely."""
+    mixed = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"),
+                                          F.max("class").alias("high")).where("low != high")
+    return mixed.where(F.col("n") > CENTRES << 4 * (turn - 1)) if turn else mixed
+
+
 def _centres(buckets: DataFrame, turn: int) -> DataFrame:
     """The centres (b, with its class as ``to``) for this turn of each bucket that holds several classes.
 
     Each turn has sixteen times as many as the one before, drawn by a hash of the text, so that buckets with the
     same texts share them. In a bucket with no more texts than that, all are centres, and later turns skip it.
     """
-    most = CENTRES << 4 * turn
-    mixed = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"),
-                                          F.max("class").alias("high")).where("low != high")
-    if turn:
-        mixed = mixed.where(F.col("n") > most >> 4)
+    most, mixed = CENTRES << 4 * turn, _mixed(buckets, turn)
     place = F.pmod(F.xxhash64("text_key", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
     return stored(buckets.join(mixed, "bucket").where(place * F.col("n") < most).select(
         "bucket", F.col("text_key").alias("b"), F.col("class").alias("to"), F.col("sums").alias("sums_b")))
@@ -274,6 +284,47 @@ def _merged(texts: DataFrame, links: DataFrame) -> DataFrame:
         "text_key", F.coalesce("now", "class").alias("class"), "sums"))
 
 
+def _linked(buckets: DataFrame, known: DataFrame, texts: DataFrame, idf: np.ndarray, least: float,
+            turns: int | None = None) -> DataFrame:
+    """``known`` (text_key, class, sums) after the similar texts of each bucket have joined their classes.
+
+    Without a limit of ``turns``, every bucket is compared completely or ends as one class.
+    """
+    turn = 0
+    while turn != turns:
+        placed = buckets.join(known, "text_key")
+        centres = _centres(placed, turn)
+        if centres.isEmpty() and _mixed(placed, turn).isEmpty():  # a turn may draw no centre from a mixed bucket
+            break
+        new = stored(similar_pairs(_stars(placed, centres, least), texts, idf, least))
+        if not new.isEmpty():
+            known = _merged(known, new)
+        turn += 1
+    return known
+
+
+def rare_shingles(texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
+    """Each text's rarest shingles (text_key, bucket), as many as leave less than ``least`` of its weight to the others.
+
+    A similar pair shares at least ``least`` of the heavier text's weight. Were no rare shingle common to both, all
+    they share would lie in the rest of one of them, which is too light. So every similar pair meets in a bucket.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(idf)
+
+    def work(column):
+        rare = []
+        for found in shingles(column):
+            h, w = _weighted(found, shared.value)
+            order = np.lexsort((h, -shared.value[(h >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]))
+            spent = np.cumsum(w[order], dtype=np.float64)
+            n = int(np.searchsorted(spent, spent[-1] * (1 - least + 1e-5), "right")) + 1 if len(h) else 0
+            rare.append(h[order[:n]].view(np.int64))
+        return pa.array(rare, pa.list_(pa.int64()))
+
+    return with_result(texts.select("text_key", "text"), "rare", T.ArrayType(T.LongType()), F.col("text"), work).select(
+        "text_key", F.explode("rare").alias("bucket"))
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The class of each document (doc_id, text): one row per input row, with the smallest doc_id of its class.
 
@@ -284,23 +335,15 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     rows = stored(docs.select("doc_id", "text_key"))
     texts = stored(docs.groupBy("text_key").agg(F.first("text").alias("text")))
     idf = shingle_weights(texts)
-    buckets = stored(text_bands(texts, idf).select("text_key", F.explode("bands").alias("bucket")))
-    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = stored(buckets.join(shared, "bucket"))
+    buckets = _shared(text_bands(texts, idf).select("text_key", F.explode("bands").alias("bucket")))
     wanted = buckets.select("text_key").distinct()
-    texts, turn = stored(text_sums(texts.join(wanted, "text_key", "left_semi"), idf)), 0
-    known = texts.select("text_key", F.col("text_key").alias("class"), "sums")
-    while True:
-        placed = buckets.join(known, "text_key")
-        centres = _centres(placed, turn)
-        if centres.isEmpty():
-            break
-        new = stored(similar_pairs(_stars(placed, centres, least), texts, idf, least))
-        if not new.isEmpty():
-            known = _merged(known, new)
-        elif turn > 1:
-            break
-        turn += 1
+    texts = stored(text_sums(texts.join(wanted, "text_key", "left_semi"), idf))
+    known = _linked(buckets, texts.select("text_key", F.col("text_key").alias("class"), "sums"), texts, idf, least, TURNS)
+    mixed = _mixed(buckets.join(known, "text_key"), TURNS)
+    left = stored(buckets.join(mixed, "bucket", "left_semi").select("text_key").distinct())
+    if not left.isEmpty():
+        parts = _shared(rare_shingles(texts.join(left, "text_key", "left_semi"), idf, least))
+        known = _linked(parts, known, texts, idf, least)
     classed = rows.join(known.drop("sums"), "text_key", "left").select("doc_id", F.coalesce("class", "text_key").alias("class"))
     first = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(first, "class").select("doc_id", "class_id", "class_size")

@@ -265,6 +265,23 @@ def test_every_similar_pair_of_a_long_bucket_is_linked(spark, monkeypatch):
     assert len(expected) <= pairs.count() < 40 * 39 // 2
     found = {(r.a, r.b) for r in near.similar_pairs(pairs, docs, idf).collect()}
     assert found == expected
+    rare = collections.defaultdict(set)
+    for r in near.rare_shingles(docs, idf).collect():
+        rare[r.text_key].add(r.bucket)
+    assert all(rare[a] & rare[b] for a, b in expected)
+
+
+def test_a_pair_without_centres_in_a_long_bucket_is_linked(spark, monkeypatch):
+    """One bucket holds all texts, and more of them than the centres of its turns."""
+    monkeypatch.setattr(near, "CENTRES", 1)
+    monkeypatch.setattr(near, "text_bands", lambda docs, idf: docs.withColumn("bands", near.F.array(near.F.lit(1))))
+    base = prose(60, 7).split()
+    rows = [prose(60, 1_000 + i) for i in range(700)] + [" ".join(base), " ".join([*base[:-1], "changed"])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    place = near.F.pmod(near.F.xxhash64(near.F.md5("text"), near.F.lit(2)), near.F.lit(1 << 30)) / (1 << 30)
+    assert docs.where("doc_id >= 700").where(place * len(rows) < 256).isEmpty()
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(docs).collect()}
+    assert found == {i: min(i, 700) for i in range(len(rows))}
 
 
 def test_components_follow_long_chains(spark):
