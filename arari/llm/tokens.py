@@ -13,71 +13,43 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arari.llm.common import read_named, whole_text
+from arari.llm.common import chunks, read_named, text_bytes, whole_text
+from arari.llm.encoding import byte_level, byte_level_ids, piece_hashes, piece_starts
 from arari.session import new_run_dir
 
 ROW_GROUP_BYTES = 64 << 20
 PAGE_ROWS = 1_000
-KNOWN_PIECES = 700_000
 ID = "<u4"
 
-#: No token spans the place where white space begins, so texts can be encoded from one such place to the next.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-#: How byte-level tokenizers divide a text before they merge bytes.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def _byte_names() -> dict[int, str]:
-    """The characters that byte-level vocabularies write for bytes: visible Latin-1 stands for itself, the other
-    bytes are numbered from 256."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-class Words(dict):
-    """Ids of words, encoded by the tokenizer's model when first asked for."""
-
-    def __init__(self, model) -> None:
-        super().__init__()
-        self.model, self.names = model, _byte_names()
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.model.tokenize(word.encode().decode("latin-1").translate(self.names))
-        ids = self[word] = b"".join([x.id.to_bytes(4, "little") for x in found])
-        return ids
-
 
 class Encoder:
-    """Token ids of texts by a byte-level tokenizer; what was met before is looked up instead of encoded again.
-
-    Strings of special tokens in a text are ordinary text. ``KNOWN_PIECES`` bounds the memory, not the result.
-    """
+    """Token ids of texts, as the tokenizer's own ``encode`` gives them without adding special tokens."""
 
     def __init__(self, tokenizer: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        if "ByteLevel" not in str(self.tokenizer.pre_tokenizer) or self.tokenizer.normalizer is not None:
-            raise ValueError("only byte-level tokenizers without a normalizer are supported")
-        self.words = Words(self.tokenizer.model)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        known, words = self.known, self.words
-        if len(known) > KNOWN_PIECES:
-            known.clear()
-            words.clear()
-        cut = [_CHUNK.findall(x) for x in texts]
-        for chunk in set().union(*cut).difference(known):
-            known[chunk] = b"".join([words[x] for x in _WORD.findall(chunk)])
-        return [b"".join(map(known.__getitem__, x)) for x in cut]
+        self.ids, self.whole = byte_level_ids(tokenizer), byte_level(tokenizer, plain=False)
+        added = [re.escape(x.content.encode()) for x in self.whole.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or b"(?!)")
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after another, and how many each has."""
+        n = np.zeros(len(offsets) - 1, np.int64)
+        full = np.flatnonzero(np.diff(offsets))
+        starts = piece_starts(data, offsets[full])
+        ids, each = self.ids(data, starts, piece_hashes(data, starts))
+        if len(full):
+            n[full] = np.add.reduceat(each, np.searchsorted(starts, offsets[full]))
+        raw = data.tobytes()
+        met = [x.start() for x in self.added.finditer(raw)]
+        parts, done, at = [], 0, np.append(0, np.cumsum(n))
+        for i in np.unique(np.searchsorted(offsets, met, "right") - 1):  # an added token divides a text in its own way
+            own = self.whole.encode(raw[offsets[i]:offsets[i + 1]].decode(), add_special_tokens=False).ids
+            parts += [ids[done:at[i]], np.array(own, ids.dtype)]
+            done, n[i] = at[i + 1], len(own)
+        return np.concatenate([*parts, ids[done:]]), n
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
@@ -92,19 +64,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
 
     def encode(batches):
         encoder, before, part = Encoder(shared.value), 0, TaskContext.get().partitionId()
-        end = np.array([end_id], ID).tobytes()
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                ids = [x + end for x in encoder(batch.column("text").to_pylist())]
-                n = np.array([len(x) // 4 for x in ids], np.int64)
-                offsets = np.concatenate([[0], n.cumsum()])
-                tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                                  pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            data, offsets = text_bytes(whole.column("text"))
+            for a, b in chunks(offsets):
+                ids, n = encoder(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+                ends = np.cumsum(n + 1)
+                tokens = np.full(int(ends[-1]), end_id, np.int32)
+                tokens[np.delete(np.arange(len(tokens)), ends - 1)] = ids
+                tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.full(len(n), part, np.int32)), pa.array(before + offsets[:-1]),
-                     pa.array(n), tokens], names=["doc_id", "part", "before", "n_tokens", "tokens"])
-                before += int(offsets[-1])
+                    [whole.column("doc_id").slice(a, b - a), pa.array(np.full(b - a, part, np.int32)),
+                     pa.array(before + ends - n - 1), pa.array(n + 1), tokens],
+                    names=["doc_id", "part", "before", "n_tokens", "tokens"])
+                before += len(tokens.values)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", whole_text().alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -27,7 +27,6 @@ def test_token_files_give_the_ids_of_whole_texts_back(spark, odd_docs, tmp_path)
     tokens.write_tokens(odd_docs, f"file://{tmp_path}/ids", file)
     found = tokens.read_tokens(spark, f"file://{tmp_path}/ids").collect()
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     want = sorted((i is not None, i or 0, plain.encode(t, add_special_tokens=False).ids + [0]) for i, t in texts_of(odd_docs))
     assert sorted((r.doc_id is not None, r.doc_id or 0, r.tokens) for r in found) == want
     found.sort(key=lambda r: r.start)
