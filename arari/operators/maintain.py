@@ -5,12 +5,17 @@ Every change writes new data folders and then publishes one manifest for all aff
 tables (see :mod:`arari.sources.snapshot`), so headers and items change together.
 New ids are derived from existing ids arithmetically (no global row numbering), which
 keeps id assignment parallel and makes a rerun produce the same ids.
+
+Each change takes an optional ``request``: a name that the caller gives to one wanted change. A
+request that was applied before is not applied again but returns its result, so a job that stopped
+half-way can be run again. Without a name, every call is a change of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from arari.functions.dates import as_date, check_range, in_range, years_before
-from arari.operators.lines import distinct_items
+from arari.operators.quality import row_reasons
 from arari.sources import snapshot as snap
 from arari.sources.ledger import COST, KEY, SALES, Ledger
-from arari.sources.schema import AMOUNT_SUM, SIZE_MAX
+from arari.sources.schema import AMOUNT_SUM
 
 
 def version_name(*parts) -> str:
@@ -29,6 +34,11 @@ def version_name(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
+def change_name(kind: str, request: str | None) -> str:
+    """The version name of a requested change; a new one where no request is named."""
+    return version_name(kind, request or uuid.uuid4().hex)
+
+
 def _count_row(spark: SparkSession, names: list[str], values: list[int]) -> DataFrame:
     schema = StructType([StructField(n, LongType()) for n in names])
     return spark.createDataFrame([tuple(int(v) for v in values)], schema)
@@ -47,14 +57,14 @@ def _start(ledger: Ledger, source: str, root: str, version: str) -> tuple[Ledger
 # ---------------------------------------------------------------------------- delete
 
 
-def delete_with_children(ledger: Ledger, source: str, root: str, start=None, end=None) -> DataFrame:
+def delete_with_children(ledger: Ledger, source: str, root: str, start=None, end=None, request: str | None = None) -> DataFrame:
     """Delete sales headers dated in [start, end] (all when no range) with all their items.
 
     Kept items are every item whose header id is not a deleted header id (orphans
     stay). Both new tables are written, then published together.
     """
     spark = ledger.companies.sparkSession
-    version = version_name("delete", source, start, end)
+    version = change_name("delete", request)
     ledger, at, manifest, applied = _start(ledger, source, root, version)
     headers = ledger.headers(SALES)
     items = ledger.items(SALES)
@@ -85,18 +95,18 @@ def delete_with_children(ledger: Ledger, source: str, root: str, start=None, end
 # ---------------------------------------------------------------------------- append
 
 
-def append_reports(ledger: Ledger, source: str, root: str, start, end) -> DataFrame:
+def append_reports(ledger: Ledger, source: str, root: str, start, end, request: str | None = None) -> DataFrame:
     """Re-append the sales lines of [start, end] as a batch of new headers and items.
 
     Base: headers dated outside the range and their items. Batch: one line per
     distinct item of an in-range header. Each distinct batch key (company, warehouse,
-    date, title) becomes one new header; every line becomes an item of it. Lines that
-    break the schema's size rule are quarantined instead of written. The batch is
-    refused when any of its keys already exists in the base.
+    date, title) becomes one new header; every line becomes an item of it. Lines with a
+    null measure or an over-long size are quarantined with their reasons instead of written.
+    The batch is refused when any of its keys already exists in the base.
     """
     spark = ledger.companies.sparkSession
     s, e = check_range(start, end)
-    version = version_name("append", source, s, e)
+    version = change_name("append", request)
     ledger, at, manifest, applied = _start(ledger, source, root, version)
     headers = ledger.headers(SALES)
     inside = F.coalesce(in_range("target_date", s, e), F.lit(False))
@@ -107,12 +117,11 @@ def append_reports(ledger: Ledger, source: str, root: str, start, end) -> DataFr
     batch_h = headers.where(inside).select(
         F.col("id").alias("header_id"), *KEY, F.col(SALES.title_col).alias("title_id")
     )
-    lines = distinct_items(ledger, SALES).join(batch_h, "header_id")
-    bad = F.coalesce(F.char_length("size") > SIZE_MAX, F.lit(False))
-    good_lines = lines.where(~bad)
-    quarantined = lines.where(bad).select(
-        "item_id", "header_id", "size", F.lit("length:size").alias("reason")
-    )
+    checked = row_reasons(items.drop("created_at", "updated_at").distinct(), SALES.items)
+    lines = checked.withColumnsRenamed({"id": "item_id", SALES.header_fk: "header_id"}).join(batch_h, "header_id")
+    good_lines = lines.where(F.size("_reasons") == 0)
+    quarantined = lines.where(F.size("_reasons") > 0).select(
+        "item_id", "header_id", "size", "quantity", "price", "amount", F.array_join("_reasons", ";").alias("reason"))
 
     existing = base_h.select(*KEY, F.col(SALES.title_col).alias("title_id"))
     clash = good_lines.select(*KEY, "title_id").distinct().join(existing, [*KEY, "title_id"], "left_semi")
@@ -190,7 +199,7 @@ def _placed(ids: DataFrame, name: str) -> tuple[DataFrame, F.Column]:
             ids.agg(F.max("id") - F.min("id") + 1).scalar())
 
 
-def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> DataFrame:
+def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42, request: str | None = None) -> DataFrame:
     """Generate 7 days (end-6..end) of headers for every company, warehouse and title per side.
 
     Each header gets 2-4 lines: size S/M/L/XL by position, quantity 10-109, a price
@@ -201,7 +210,7 @@ def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> Da
     spark = ledger.companies.sparkSession
     last = as_date(end)
     first = last - dt.timedelta(days=6)
-    version = version_name("seed", source, last, seed)
+    version = change_name("seed", request)
     base = f"{root.rstrip('/')}/data/{version}"
     ledger, at, manifest, applied = _start(ledger, source, root, version)
     published = applied is not None
@@ -281,14 +290,13 @@ def seed_week(ledger: Ledger, source: str, root: str, end, seed: int = 42) -> Da
 
 
 def write_corrected_items(ledger: Ledger, source: str, root: str, correct: Callable[[Ledger], dict[str, DataFrame]],
-                          tag: str) -> str:
-    """Publish corrected item tables as a new version; returns the version.
+                          request: str | None = None) -> str:
+    """Publish corrected tables as a new version; returns the version.
 
-    ``correct`` gives the new rows by table name for the current ledger. ``tag`` names the correction with all
-    its parameters: a tag that was applied before is not applied again.
+    ``correct`` gives the new rows by table name for the current ledger.
     """
     spark = ledger.companies.sparkSession
-    version = version_name(tag, source)
+    version = change_name("correct", request)
     ledger, at, manifest, applied = _start(ledger, source, root, version)
     if applied is None:
         base = f"{root.rstrip('/')}/data/{version}"
@@ -298,6 +306,47 @@ def write_corrected_items(ledger: Ledger, source: str, root: str, correct: Calla
     return version
 
 
+# ---------------------------------------------------------------------------- double entries
+
+
+def merge_double_entries(ledger: Ledger, source: str, root: str, request: str | None = None) -> DataFrame:
+    """Keep one header per company, warehouse, day and title: that with the smallest id.
+
+    The others' items move to it; all other rows stay as they are. Both tables of both sides are published
+    together. Returns one row per repaired key. Only the few repeated headers are joined with the items,
+    so a header with very many lines costs no more than others.
+    """
+    spark = ledger.companies.sparkSession
+    version = change_name("merge", request)
+    ledger, at, manifest, applied = _start(ledger, source, root, version)
+    base, reports = f"{root.rstrip('/')}/data/{version}", []
+    for sd in (SALES, COST):
+        headers, items = ledger.headers(sd), ledger.items(sd)
+        key = [*KEY, sd.title_col]
+        groups = headers.groupBy(*key).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        path = f"{base}/{sd.name}_repeated"
+        if applied is None:
+            snap.write_table(headers.join(groups, key).select("id", "kept_id", "n", *key), path)
+        repeated = spark.read.parquet(path)
+        moves = repeated.where(F.col("id") != F.col("kept_id")).select(F.col("id").alias(sd.header_fk), F.col("kept_id"))
+        if applied is None:
+            kept = headers.join(moves.select(F.col(sd.header_fk).alias("id")), "id", "left_anti")
+            moved = items.join(moves, sd.header_fk, "left").withColumn(sd.header_fk, F.coalesce("kept_id", sd.header_fk))
+            manifest[sd.headers] = [snap.write_table(kept.select(*headers.columns), f"{base}/{sd.headers}")]
+            manifest[sd.items] = [snap.write_table(moved.select(*items.columns), f"{base}/{sd.items}")]
+        lines = items.select(F.col("id").alias("item_id"), F.col(sd.header_fk).alias("id"), F.col(sd.amount_col).alias("amount"))
+        lines = lines.join(repeated, "id").select("item_id", "kept_id", (F.col("id") != F.col("kept_id")).alias("moved"),
+                                                  "amount").distinct()
+        sums = lines.groupBy("kept_id").agg(F.sum(F.col("moved").cast("long")).alias("moved_items"), F.sum("amount").alias("amount"))
+        reports.append(repeated.where(F.col("id") == F.col("kept_id")).join(sums, "kept_id", "left").select(
+            F.lit(sd.name).alias("side"), *KEY, F.col(sd.title_col).alias("title_id"), "kept_id",
+            (F.col("n") - 1).alias("removed_count"), F.coalesce("moved_items", F.lit(0)).cast("long").alias("moved_items"),
+            F.coalesce("amount", F.lit(0)).cast(AMOUNT_SUM).alias("amount_total")))
+    if applied is None:
+        snap.publish(spark, root, version, manifest, at)
+    return reports[0].unionByName(reports[1])
+
+
 # ---------------------------------------------------------------------------- retention
 
 TIERS = ("active", "archive", "backup", "beyond")

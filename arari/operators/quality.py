@@ -80,7 +80,7 @@ def duplicate_keys(ledger: Ledger) -> DataFrame:
     return out
 
 
-def _row_reasons(df: DataFrame, table: str) -> DataFrame:
+def row_reasons(df: DataFrame, table: str) -> DataFrame:
     """Reasons each row breaks the ledger's null and length rules (array, maybe empty)."""
     schema_cols = [f.name for f in SCHEMAS[table].fields if f.name not in ("created_at", "updated_at")]
     checks = [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in schema_cols if c != "size"]
@@ -94,7 +94,7 @@ CONFORM_TABLES = (SALES.headers, SALES.items, COST.headers, COST.items)
 
 def conform_split(ledger: Ledger, table: str, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(good rows with missing audit stamps set to ``now``, rejected (table_name, row_id, reason))."""
-    df = _row_reasons(ledger[table], table)
+    df = row_reasons(ledger[table], table)
     stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
     good = (
         df.where(F.size("_reasons") == 0)

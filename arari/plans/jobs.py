@@ -17,9 +17,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arari.operators import dims, lines, lookup, maintain, quality, totals
-from arari.plans import exports, forecast, reports, trends
+from arari.operators import compare, dims, layout, lines, lookup, maintain, quality, totals, upkeep
+from arari.plans import analysis, exports, forecast, reports, statements, trends
 from arari.session import new_run_dir
+from arari.sources import snapshot
 from arari.sources.ledger import COST, SALES, read_ledger, read_table
 from arari.sources.schema import USER_DAILY_REPORTS
 
@@ -42,6 +43,12 @@ SEED = 42
 USER_START = dt.date(2023, 3, 1)
 USER_END = dt.date(2023, 5, 31)
 LOOKUP_COLUMN = "icol"
+PERIOD = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+BASE_PERIOD = (dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+GAP_DAYS = 7
+SUMMARY_RUN = dt.datetime(2024, 7, 1)
+OPEN_DAYS = 10
+AMOUNT_LIMIT = 100_000
 
 
 # ------------------------------------------------------------------ reports
@@ -142,6 +149,51 @@ def format_digest_style(spark: SparkSession, path: str) -> DataFrame:
     return exports.digest_style(trends.trend_run(read_ledger(spark, path), AS_OF, TREND_DAYS).stats)
 
 
+# ------------------------------------------------------------------ analysis
+
+
+def title_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Each title's share of an organisation's monthly sales and cost, to see which services drive profit."""
+    return analysis.title_mix(read_ledger(spark, path))
+
+
+def unbilled_work(spark: SparkSession, path: str) -> DataFrame:
+    """Titles with cost in a month without any sales report for the same title: work that may not have been billed."""
+    return analysis.unbilled_work(read_ledger(spark, path))
+
+
+def profit_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """Volume and price effects on each organisation's profit, 2024 against 2023, per title."""
+    return analysis.profit_drivers(read_ledger(spark, path), *PERIOD, *BASE_PERIOD)
+
+
+def profit_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Dashboard table: figures of every combination of month, company, warehouse and title, with all subtotals."""
+    return analysis.profit_cube(read_ledger(spark, path))
+
+
+def price_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Unit prices of 2024 beside the median of all companies at the same warehouse, to find prices to renegotiate."""
+    return analysis.price_comparison(read_ledger(spark, path), *PERIOD)
+
+
+def reporting_gaps(spark: SparkSession, path: str) -> DataFrame:
+    """Stretches of a week or more without any report of an organisation that had begun to report."""
+    return analysis.reporting_gaps(read_ledger(spark, path), START, END, GAP_DAYS)
+
+
+def monthly_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly billing statements, written as JSON documents beside the headers that can't be billed."""
+    found = statements.monthly_statements(read_ledger(spark, path))
+    found.write(new_run_dir(spark, "monthly_statements"))
+    return found.billed
+
+
+def duplicate_companies(spark: SparkSession, path: str) -> DataFrame:
+    """Companies that were probably registered twice, with what was reported under each."""
+    return compare.duplicate_companies(read_ledger(spark, path))
+
+
 # ------------------------------------------------------------------ trends
 
 
@@ -342,9 +394,9 @@ def clamp_amounts(spark: SparkSession, path: str) -> DataFrame:
     ledger = read_ledger(spark, path)
     root = new_run_dir(spark, "clamp_amounts")
     maintain.write_corrected_items(
-        ledger, path, root, lambda now: {sd.items: quality.clamp_items(now, sd, 100_000) for sd in (SALES, COST)}, "clamp 100000"
+        ledger, path, root, lambda now: {sd.items: quality.clamp_items(now, sd, AMOUNT_LIMIT) for sd in (SALES, COST)}
     )
-    return quality.clamp_amounts(ledger, 100_000)
+    return quality.clamp_amounts(ledger, AMOUNT_LIMIT)
 
 
 def ledger_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -388,6 +440,37 @@ def seed_week(spark: SparkSession, path: str) -> DataFrame:
     return maintain.seed_week(read_ledger(spark, path), path, root, SEED_END, SEED)
 
 
+def merge_double_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Keep one header per company, warehouse, day and title, and move the others' lines to it."""
+    return maintain.merge_double_entries(read_ledger(spark, path), path, new_run_dir(spark, "merge_double_entries"))
+
+
+def compare_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Every row that the repair of double entries and the clamping of amounts change in the ledger."""
+    ledger, root = read_ledger(spark, path), new_run_dir(spark, "compare_snapshots")
+    maintain.merge_double_entries(ledger, path, root)
+    maintain.write_corrected_items(
+        ledger, path, root, lambda now: {sd.items: quality.clamp_items(now, sd, AMOUNT_LIMIT) for sd in (SALES, COST)})
+    return compare.compare_snapshots(ledger, snapshot.read_current(spark, root))
+
+
+def refresh_daily_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Store the daily summary as known in mid-2024, bring it up to date, and list what changed."""
+    ledger, root = read_ledger(spark, path), new_run_dir(spark, "daily_summary")
+    upkeep.write_daily_summary(upkeep.known_at(ledger, SUMMARY_RUN), root)
+    return upkeep.refresh_daily_summary(ledger, root, SUMMARY_RUN)
+
+
+def monthly_close(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly books that stay fixed ten days after a month's end; later entries are corrections of an open month."""
+    return upkeep.close_months(read_ledger(spark, path), new_run_dir(spark, "monthly_books"), OPEN_DAYS)
+
+
+def items_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Write both item tables by the month of their report, so that a date range reads its months only."""
+    return layout.items_by_month(read_ledger(spark, path), new_run_dir(spark, "items_by_month"))
+
+
 def retention_tiers(spark: SparkSession, path: str) -> DataFrame:
     """Header counts per retention tier, with headers and lines laid out by tier."""
     out = new_run_dir(spark, "retention_tiers")

@@ -40,7 +40,7 @@ def _read(name: str) -> str:
 
 def render(name: str, **overrides: str) -> str:
     """The SQL of ``name`` with parameters and the shared fragments (``$org_day``, ``$series``) filled in."""
-    values = {**parameters(), **overrides, "org_day": _read("_org_day"), "series": _read("_series")}
+    values = {**parameters(), **overrides, "org_day": _read("_org_day"), "series": _read("_series"), "titled": _read("_titled")}
     return Template(_read(name)).substitute(values)
 
 

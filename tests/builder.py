@@ -10,10 +10,10 @@ from arari.sources.schema import SCHEMAS
 
 STAMP = dt.datetime(2024, 1, 31, 18, 0, 0)
 
-# Seed dimensions: three companies, two warehouse sites, three account titles per side.
-COMPANIES = [(1, "AK787", "カラシニコフ"), (2, "BB999", "BB団"), (3, "CC291", "CCレモン")]
-WAREHOUSES = [(1, "AAA", "A倉庫"), (2, "BBB", "B倉庫")]
-TITLES = [(1, "warehousing", "入荷", 0), (2, "storage", "保管", 0), (3, "shipment", "出荷", 0)]
+# Dimensions of most tests: three companies, two sites, three account titles per side.
+COMPANIES = [(1, "N-01", "Northwind Pallets"), (2, "S-02", "空港貨物サービス"), (3, "Q-03", "Quay & Sons")]
+WAREHOUSES = [(1, "HBR", "Harbour site"), (2, "HIL", "丘の上センター")]
+TITLES = [(1, "warehousing", "Goods in", 0), (2, "storage", "Storage", 0), (3, "shipment", "Goods out", 0)]
 
 
 def day(n: int, month: int = 1, year: int = 2024) -> dt.date:

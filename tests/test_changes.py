@@ -23,14 +23,14 @@ def test_delete_with_children(spark, scratch):
     src = f"{scratch}/src"
     led = _edge(spark, src)
     root = f"{scratch}/root"
-    out = maintain.delete_with_children(led, src, root, day(1), day(2)).collect()[0]
+    out = maintain.delete_with_children(led, src, root, day(1), day(2), request="first days").collect()[0]
     assert (out.headers_deleted, out.items_deleted, out.headers_left, out.items_left) == (4, 4, 2, 2)
     after = snapshot.read_current(spark, root)
     kept_ids = {r.id for r in after.headers("sales").collect()}
     assert kept_ids == {3, 6}
     assert {r.sales_daily_report_id for r in after.items("sales").collect()} <= kept_ids
     version = snapshot.current_version(spark, root)
-    again = maintain.delete_with_children(led, src, root, day(1), day(2)).collect()[0]
+    again = maintain.delete_with_children(led, src, root, day(1), day(2), request="first days").collect()[0]
     assert again == out and snapshot.current_version(spark, root) == version
     everything = maintain.delete_with_children(led, src, f"{scratch}/all").collect()[0]
     assert (everything.headers_left, everything.items_left) == (0, 0)
@@ -38,9 +38,11 @@ def test_delete_with_children(spark, scratch):
 
 def test_append_reports(spark, scratch):
     src = f"{scratch}/src"
-    led = _edge(spark, src)
+    # Made-up lines that break the rules: a missing quantity, price or amount, or a size over 16 characters.
+    bad = [(13, 1, "S", None, 100, 1), (14, 1, "S", 1, None, 1), (15, 1, "x" * 17, 1, 1, None), (41, 4, "S", 1, 1, None)]
+    led = write_ledger(spark, src, **{**EDGE, "sales_items": EDGE["sales_items"] + bad})
     root = f"{scratch}/root"
-    new = maintain.append_reports(led, src, root, day(1), day(3)).collect()
+    new = maintain.append_reports(led, src, root, day(1), day(3), request="batch").collect()
     got = {(r.company_id, r.warehouse_base_id, r.target_date, r.sales_account_title_id): (r.item_count, r.quantity_total, r.amount_total)
            for r in new}
     assert got == {
@@ -55,7 +57,10 @@ def test_append_reports(spark, scratch):
     items = after.items("sales")
     assert items.select("id").distinct().count() == items.count() == 1 + 5
     assert items.join(after.headers("sales").select(F.col("id").alias("sales_daily_report_id")), "sales_daily_report_id", "left_anti").count() == 0
-    again = maintain.append_reports(led, src, root, day(1), day(3))
+    quarantined = spark.read.parquet(f"{root}/data/{snapshot.current_version(spark, root)}/quarantine").collect()
+    assert {r.item_id: r.reason for r in quarantined} == {
+        13: "null:quantity", 14: "null:price", 15: "null:amount;length:size", 41: "null:amount"}
+    again = maintain.append_reports(led, src, root, day(1), day(3), request="batch")
     assert snapshot.read_current(spark, root).headers("sales").count() == 5 and again.count() == 4
 
 
@@ -151,10 +156,10 @@ def test_changes_build_on_each_other_and_apply_once(spark, data_root, scratch):
     maintain.delete_with_children(ledger, source, root, first, first)
     maintain.delete_with_children(ledger, source, root, second, second)
     assert _headers(spark, root).where(F.col("target_date").isin(first, second)).count() == 0
-    assert maintain.seed_week(ledger, source, root, "2031-01-07").count() > 0
+    assert maintain.seed_week(ledger, source, root, "2031-01-07", request="week").count() > 0
     maintain.delete_with_children(ledger, source, root, "2024-11-01", "2024-11-02")
     n = _headers(spark, root).count()
-    maintain.seed_week(ledger, source, root, "2031-01-07")
+    maintain.seed_week(ledger, source, root, "2031-01-07", request="week")
     assert _headers(spark, root).count() == n == _headers(spark, root).select("id").distinct().count()
 
 

@@ -116,7 +116,7 @@ def test_period_report_and_totals(ledger):
 
 def test_period_report_scope_and_unknown_ids(ledger):
     run = reports.period_run(ledger, START, END, company_id=1, warehouse_id=1)
-    assert run.company_label == "カラシニコフ" and run.warehouse_label == "A倉庫"
+    assert run.company_label == "Northwind Pallets" and run.warehouse_label == "Harbour site"
     assert rows(run.daily, "profit_amount")[:3] == [(Decimal("1100.000"),), (Decimal("-300.000"),), (Decimal("1100.000"),)]
     with pytest.raises(LookupError):
         reports.period_run(ledger, START, END, company_id=99)
@@ -168,7 +168,7 @@ def test_nested_forms_agree_with_flat_forms(ledger):
     assert flat == nested
     dg = run.digest().collect()[0]
     assert [t.rank for t in dg.top] == [1, 2, 3]
-    assert dg.best_label == "カラシニコフ - A倉庫"
+    assert dg.best_label == "Northwind Pallets - Harbour site"
 
 
 def test_digest_top_is_empty_below_two_organisations(ledger):

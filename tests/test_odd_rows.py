@@ -14,9 +14,9 @@ from builder import day, write_ledger
 # Made-up dirty ledger. Company 4 shares company 1's name; header 9 names an unknown
 # company; header 10 repeats header 1's natural key; title codes map to different ids
 # on the two sides (shipment is 3 for sales and 5 for cost) and 'returns' is disabled.
-SALES_TITLES = [(1, "warehousing", "入荷", 0), (3, "shipment", "出荷", 0), (4, "returns", "返品", 1)]
-COST_TITLES = [(1, "warehousing", "入荷", 0), (5, "shipment", "出荷", 0), (6, "returns", "返品", 1)]
-COMPANIES = [(1, "AK787", "Same Name"), (2, "BB999", "BB団"), (4, "DD404", "Same Name")]
+SALES_TITLES = [(1, "warehousing", "Goods in", 0), (3, "shipment", "Goods out", 0), (4, "returns", "Returns", 1)]
+COST_TITLES = [(1, "warehousing", "Goods in", 0), (5, "shipment", "Goods out", 0), (6, "returns", "Returns", 1)]
+COMPANIES = [(1, "N-01", "Same Name"), (2, "S-02", "空港貨物サービス"), (4, "T-04", "Same Name")]
 ODD = dict(
     companies=COMPANIES,
     sales_titles=SALES_TITLES,
