@@ -79,6 +79,7 @@ def select_mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, flo
     rows = docs.join(leaves.select(*levels, "full", "rest"), list(levels))
     rows = rows.withColumn("rank", F.xxhash64(F.lit(seed), "full", "doc_id"))
     rows = rows.withColumn("bucket", F.floor((F.col("rank") / 2.0 ** 64 + 0.5) * buckets))
+    rows = rows.repartition(*levels, "bucket")  # after the join with its leaf, a large leaf would stay in one task
     before = F.sum("n").over(Window.partitionBy(*levels).orderBy("bucket")) - F.col("n")
     starts = rows.groupBy(*levels, "bucket").agg(F.sum("tokens").alias("n")).select(
         *levels, "bucket", before.alias("start"))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from arari.llm.common import (
     chunks,
+    free_name,
     mix,
     read_named,
     stored,
@@ -41,6 +42,7 @@ BANDS, ROWS = 12, 4
 CENTRES, TURNS = 8, 3
 KEPT_SHINGLES = 2_000_000
 SUMS = 128
+SPREAD = 0.25
 FREQUENCY_BITS = 18
 POOL_BITS = 13
 STEPS = 16  # levels of the logarithm of a weight, per unit
@@ -65,7 +67,11 @@ def shingles(texts: pa.Array):
 
 
 def shingle_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency per hash bucket, counted over every row of ``docs``."""
+    """Weight of a shingle per hash bucket, by its inverse document frequency over every row of ``docs``.
+
+    Weights go from 1 to 1 + ``SPREAD``. The bound keeps the weighted similarity close to the share of common shingles,
+    so an edit, whose shingles are the rarest, can't hide a copy.
+    """
     size = 1 << FREQUENCY_BITS
 
     def count(batches):
@@ -82,7 +88,8 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # 2 ** FREQUENCY_BITS + 1 rows at most
     n = np.zeros(size + 1)
     n[found.bucket.to_numpy(np.int64)] = found.n
-    return (np.log((n[size] + 1) / (n[:size] + 1)) + 1).clip(1).astype(np.float32)
+    most = max(np.log((n[size] + 1) / 2), 1e-9)
+    return (1 + SPREAD * (np.log((n[size] + 1) / (n[:size] + 1)) / most).clip(0, 1)).astype(np.float32)
 
 
 def _weighted(found: tuple[np.ndarray, np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -325,15 +332,12 @@ def rare_shingles(texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY)
         "text_key", F.explode("rare").alias("bucket"))
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The class of each document (doc_id, text): one row per input row, with the smallest doc_id of its class.
+def text_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The class of each different text of ``docs``: text_key and class, the smallest text_key of the class.
 
-    Equal texts share a class, among them all texts without any character; a null text is an empty one. A text
-    without words only matches equal texts. A null doc_id stays and takes part like any other row.
+    Texts that are alone in their class may be missing.
     """
-    docs = docs.select("doc_id", whole_text().alias("text")).withColumn("text_key", F.md5(F.col("text").cast("binary")))
-    rows = stored(docs.select("doc_id", "text_key"))
-    texts = stored(docs.groupBy("text_key").agg(F.first("text").alias("text")))
+    texts = stored(docs.select(whole_text().alias("text")).groupBy(text_key().alias("text_key")).agg(F.first("text").alias("text")))
     idf = shingle_weights(texts)
     buckets = _shared(text_bands(texts, idf).select("text_key", F.explode("bands").alias("bucket")))
     wanted = buckets.select("text_key").distinct()
@@ -344,16 +348,38 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     if not left.isEmpty():
         parts = _shared(rare_shingles(texts.join(left, "text_key", "left_semi"), idf, least))
         known = _linked(parts, known, texts, idf, least)
-    classed = rows.join(known.drop("sums"), "text_key", "left").select("doc_id", F.coalesce("class", "text_key").alias("class"))
+    return known.drop("sums")
+
+
+def text_key(column: str = "text") -> Column:
+    return F.md5(whole_text(column).cast("binary"))
+
+
+def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The class of each document (doc_id, text): one row per input row, with the smallest doc_id of its class.
+
+    Equal texts share a class, among them all texts without any character; a null text is an empty one. A text
+    without words only matches equal texts. A null doc_id stays and takes part like any other row.
+    """
+    rows = stored(docs.select("doc_id", text_key().alias("text_key")))
+    classed = rows.join(text_classes(docs, least), "text_key", "left").select("doc_id", F.coalesce("class", "text_key").alias("class"))
     first = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return classed.join(first, "class").select("doc_id", "class_id", "class_size")
 
 
 def keep_distinct(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One document of each class, that with the smallest doc_id, with its columns as they are."""
-    kept = near_duplicates(docs, least).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class, that with the smallest doc_id, with its columns as they are.
+
+    The row is chosen by class, not by doc_id: different texts stay, also if they share an id or have none. A null id
+    comes last, and of equal ids the smallest text key is first. Of rows that agree in both, any one stays.
+    """
+    key, row = free_name(docs, "text_key"), free_name(docs, "row")
+    rows = stored(docs.withColumns({key: text_key(), row: F.monotonically_increasing_id()}))
+    classes = text_classes(docs, least).withColumnsRenamed({"text_key": "key"})
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key, row)
+    kept = rows.select("doc_id", key, row).join(classes, F.col(key) == F.col("key"), "left").groupBy(
+        F.coalesce("class", key).alias("class")).agg(F.min(order).alias("first")).select(F.col("first")[row].alias("kept"))
+    return rows.join(kept, F.col(row) == F.col("kept"), "left_semi").select(*docs.columns)
 
 
 def near_duplicate_classes(spark: SparkSession, path: str) -> DataFrame:

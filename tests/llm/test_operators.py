@@ -217,6 +217,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark, odd_docs, no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_with_equal_or_missing_ids_all_stay(spark):
+    texts = [prose(60, i) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]), (None, texts[3]), (9, texts[4]), (None, None), (1, "")]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, text_key string").repartition(3)
+    kept = near.keep_distinct(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (1, "")])
+
+
 def test_exact_copies_do_not_hide_near_copies(spark):
     base = prose(100, 1).split()
     rows = [" ".join(base)] * 3_000 + [prose(100, 100 + i) for i in range(300)]
