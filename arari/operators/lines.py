@@ -42,7 +42,8 @@ def header_band(headers: DataFrame) -> tuple[int | None, int | None]:
 
 
 def item_totals(
-    ledger: Ledger, s: str | Side, with_quantity: bool = True, band: tuple[int | None, int | None] | None = None
+    ledger: Ledger, s: str | Side, with_quantity: bool = True, band: tuple[int | None, int | None] | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Per header id: amount_total (null when no amount), quantity_total, item_count.
 
@@ -53,7 +54,7 @@ def item_totals(
     ids grow as reports are entered, so a date range selects a narrow id band; the band
     is a superset of the wanted ids, so the result stays exact, while the literal bounds
     reach the Parquet scan (row-group skipping) and items outside them never reach the
-    de-duplication shuffle.
+    de-duplication shuffle. With ``headers``, neither do items of other headers, such as those of other titles.
     """
     cols = ["header_id", "quantity", "amount"] if with_quantity else ["header_id", "amount"]
     items = unified_items(ledger, s)
@@ -63,6 +64,8 @@ def item_totals(
             items = items.where(F.lit(False))
         else:
             items = items.where(F.col("header_id").between(F.lit(lo), F.lit(hi)))
+    if headers is not None:
+        items = items.join(headers.select("header_id"), "header_id", "left_semi")
     items = items.select("item_id", *cols).distinct()
     quantity = F.sum(F.col("quantity").cast("long")) if with_quantity else F.lit(0).cast("long")
     return items.groupBy("header_id").agg(
@@ -104,13 +107,15 @@ def headers_with_totals(
     headers: DataFrame,
     with_quantity: bool = True,
     band: tuple[int | None, int | None] | None = None,
+    few: bool = False,
 ) -> DataFrame:
     """Attach item totals to headers; a header without items gets zeros.
 
     ``band`` bounds the item scan to the headers' id range (see :func:`item_totals`);
-    when omitted it is fetched from ``headers``.
+    when omitted it is fetched from ``headers``. ``few``: the headers are a selection that leaves out
+    most of that range, so items are matched with them before anything else.
     """
-    totals = item_totals(ledger, s, with_quantity, band if band is not None else header_band(headers))
+    totals = item_totals(ledger, s, with_quantity, band if band is not None else header_band(headers), headers if few else None)
     return headers.join(totals, "header_id", "left").select(
         *headers.columns,
         F.coalesce("amount_total", F.lit(0)).cast(AMOUNT_SUM).alias("amount_total"),

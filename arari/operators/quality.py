@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from arari.functions.dates import as_date
 from arari.operators.lines import distinct_items
 from arari.sources.ledger import COST, KEY, SALES, Ledger, side
-from arari.sources.schema import SCHEMAS, SIZE_MAX
+from arari.sources.schema import LEDGER_TABLES, SCHEMAS, SIZE_MAX
 
 
 def references() -> list[tuple[str, str, str]]:
@@ -118,34 +118,31 @@ def conform_rows(ledger: Ledger, now: dt.datetime) -> DataFrame:
 
 
 def integrity_report(ledger: Ledger) -> DataFrame:
-    """22 counts: primary keys, unique codes, natural keys and foreign keys of the ledger."""
+    """22 counts: primary keys, unique codes, natural keys and foreign keys of the ledger.
 
-    def repeated(df: DataFrame, cols: list) -> DataFrame:
-        g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        return g.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violating_rows"))
-
-    parts = []
-    tables = ["companies", "warehouse_bases", "sales_account_titles", "cost_account_titles"]
-    tables += [SALES.headers, SALES.items, COST.headers, COST.items]
-    for t in tables:
-        parts.append(repeated(ledger[t], ["id"]).select(F.lit("pk").alias("check_name"), F.lit(t).alias("table_name"), "violating_rows"))
-    for t in tables[:4]:
-        parts.append(repeated(ledger[t], ["code"]).select(F.lit("code").alias("check_name"), F.lit(t).alias("table_name"), "violating_rows"))
-    for sd in (SALES, COST):
-        parts.append(
-            repeated(ledger.headers(sd), [*KEY, sd.title_col]).select(
-                F.lit("natural_key").alias("check_name"), F.lit(sd.headers).alias("table_name"), "violating_rows"
-            )
-        )
-    for child_name, fk, parent_name in references():
-        child = ledger[child_name]
-        missing = missing_values(child, fk, ledger[parent_name])
-        n = child.select(F.col(fk).alias("v")).join(missing, "v", "left_semi").agg(F.count(F.lit(1)).alias("violating_rows"))
-        parts.append(n.select(F.lit(f"fk:{fk}").alias("check_name"), F.lit(child_name).alias("table_name"), "violating_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", "table_name", F.col("violating_rows").cast("long"))
+    Every row names the keys that it holds and those that it refers to, and all of them are counted together, so each
+    table is read once. Counting begins before rows move, so a key that very many rows refer to is a few rows then.
+    """
+    checks = [("pk", t, ["id"]) for t in LEDGER_TABLES]
+    checks += [("code", t, ["code"]) for t in LEDGER_TABLES if "code" in SCHEMAS[t].fieldNames()]
+    checks += [("natural_key", sd.headers, [*KEY, sd.title_col]) for sd in (SALES, COST)]
+    checks += [(f"fk:{fk}", child, [fk]) for child, fk, _ in references()]
+
+    def entry(check: str, table: str, columns: list[str], held: bool = False) -> F.Column:
+        key = F.array(*[F.col(c).cast("string") for c in columns])
+        found = F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), key.alias("key"),
+                         F.lit(0 if held else 1).alias("n"), F.lit(held).alias("held"))
+        return F.when(F.col(columns[0]).isNotNull(), found) if check.startswith("fk:") else found
+
+    kind = "check_name string, table_name string, key array<string>, n int, held boolean"
+    rows = ledger.companies.sparkSession.createDataFrame([(c, t, [], 0, True) for c, t, _ in checks], kind)  # for zero counts
+    for table in LEDGER_TABLES:
+        own = [entry(c, t, cols) for c, t, cols in checks if t == table]
+        own += [entry(f"fk:{fk}", child, ["id"], held=True) for child, fk, parent in references() if parent == table]
+        rows = rows.unionByName(ledger[table].select(F.inline(F.array_compact(F.array(*own)))))
+    keys = rows.groupBy("check_name", "table_name", "key").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
+    broken = F.when(F.col("check_name").startswith("fk:"), ~F.col("held")).otherwise(F.col("n") > 1)
+    return keys.groupBy("check_name", "table_name").agg(F.sum(F.when(broken, F.col("n")).otherwise(0)).cast("long").alias("violating_rows"))
 
 
 def outlier_items(ledger: Ledger, hi=1_000_000) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A series has one point per calendar day of a window for every organisation with at
 least one org-day row in it. The plan groups each organisation's rows once (at most one
-row per day, so a group is bounded by the window length, not by the data), expands the
-calendar with a generator and reads each day from the group's date map. Statistics are
+row per day, so a group is bounded by the window length, not by the data), adds an empty
+row for every day of the calendar and merges the two. Statistics are
 then grouped on the same keys, which Spark satisfies with the existing partitioning, so
 the whole trend run costs one shuffle on the organisation after the org-day rows.
 """
@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from arari.functions.dates import calendar
 from arari.functions.money import ratio
@@ -30,21 +31,19 @@ def fill_series(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
     Missing days get zero amounts and margin. Adds ``point_index`` (0-based day).
     """
-    measures = F.struct("sales_amount", "cost_amount", "profit_amount", "profit_margin")
-    per_org = rows.groupBy(*ORG_COLUMNS).agg(
-        F.map_from_entries(F.collect_list(F.struct("target_date", measures))).alias("by_day")
-    )
-    dense = per_org.select(*ORG_COLUMNS, "by_day", F.posexplode(calendar(start, end)).alias("point_index", "target_date"))
-    v = F.col("by_day")[F.col("target_date")]
+    kinds = {"sales_amount": AMOUNT_SUM, "cost_amount": AMOUNT_SUM, "profit_amount": PROFIT, "profit_margin": DoubleType()}
+    own = F.struct("target_date", *[F.col(c).cast(k).alias(c) for c, k in kinds.items()])
+    none = [F.lit(None).cast(k).alias(c) for c, k in kinds.items()]
+    every_day = F.transform(calendar(start, end), lambda d: F.struct(d.alias("target_date"), *none))
+    per_org = rows.groupBy(*ORG_COLUMNS).agg(F.collect_list(own).alias("days"))
+    both = per_org.select(*ORG_COLUMNS, F.inline(F.concat("days", every_day)))
+    dense = both.groupBy(*ORG_COLUMNS, "target_date").agg(*[F.max(c).alias(c) for c in kinds])  # in the organisation's task
     return dense.select(
         *ORG_COLUMNS,
         "target_date",
-        F.coalesce(v["sales_amount"], F.lit(0)).cast(AMOUNT_SUM).alias("sales_amount"),
-        F.coalesce(v["cost_amount"], F.lit(0)).cast(AMOUNT_SUM).alias("cost_amount"),
-        F.coalesce(v["profit_amount"], F.lit(0)).cast(PROFIT).alias("profit_amount"),
-        F.coalesce(v["profit_margin"], F.lit(0.0)).alias("profit_margin"),
-        F.col("point_index").cast("int").alias("point_index"),
-        v.isNull().alias("filled"),
+        *[F.coalesce(c, F.lit(0)).cast(k).alias(c) for c, k in kinds.items()],
+        F.datediff("target_date", F.lit(start)).alias("point_index"),
+        F.col("profit_amount").isNull().alias("filled"),
     )
 
 

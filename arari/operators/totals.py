@@ -47,7 +47,7 @@ def org_day_totals(ledger: Ledger, s: str | Side, title: str | None = None) -> D
     ids = title_ids(ledger, s, title)
     h = select_headers(ledger, s, title_ids=ids)
     return (
-        headers_with_totals(ledger, s, h)
+        headers_with_totals(ledger, s, h, few=title is not None)
         .groupBy(*KEY)
         .agg(
             F.sum("amount_total").cast(AMOUNT_SUM).alias("amount_total"),
@@ -94,10 +94,10 @@ def side_measures(
     selected = {
         sd.name: select_headers(ledger, sd, start, end, company_id, warehouse_id, ids[sd.name]) for sd in (SALES, COST)
     }
-    bands = side_bands(selected)
+    bands, few = side_bands(selected), any(x is not None for x in (company_id, warehouse_id, title))
     parts = []
     for sd in (SALES, COST):
-        t = headers_with_totals(ledger, sd, selected[sd.name], with_quantity, bands[sd.name])
+        t = headers_with_totals(ledger, sd, selected[sd.name], with_quantity, bands[sd.name], few)
         mine, other = (sd.name, COST.name if sd is SALES else SALES.name)
         parts.append(
             t.select(

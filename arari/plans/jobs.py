@@ -13,16 +13,18 @@ Standard parameters:
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arari.operators import compare, dims, layout, lines, lookup, maintain, quality, totals, upkeep
 from arari.plans import analysis, exports, forecast, reports, statements, trends
 from arari.session import new_run_dir
 from arari.sources import snapshot
 from arari.sources.ledger import COST, SALES, read_ledger, read_table
-from arari.sources.schema import USER_DAILY_REPORTS
+from arari.sources.schema import AMOUNT_SUM, USER_DAILY_REPORTS
 
 START = dt.date(2022, 1, 1)
 END = dt.date(2024, 12, 31)
@@ -51,6 +53,12 @@ OPEN_DAYS = 10
 AMOUNT_LIMIT = 100_000
 
 
+def _kept(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to ``folder`` and read back, so that everything made from it agrees."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -96,8 +104,13 @@ def latest_days(spark: SparkSession, path: str) -> DataFrame:
 
 
 def title_report(spark: SparkSession, path: str) -> DataFrame:
-    """Amounts and quantities per day and organisation for the shipment title, over all dates."""
-    return reports.title_report(read_ledger(spark, path), TITLE)
+    """Amounts and quantities per day and organisation for the shipment title, over all dates; prints their summary."""
+    rows = _kept(reports.title_report(read_ledger(spark, path), TITLE), new_run_dir(spark, "title_report"))
+    if rows.isEmpty():
+        print(f"No reports with the title {TITLE!r}.")
+    else:
+        reports.title_summary(rows).show(truncate=False)
+    return reports.order_report(rows, "date_desc_names")
 
 
 def title_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -113,8 +126,10 @@ def company_summary(spark: SparkSession, path: str) -> DataFrame:
 def org_day_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Write the org-day report as one named CSV file, print company totals and return the file's lines as fields."""
     out = new_run_dir(spark, "org_day_csv_export")
-    rows = exports.org_day_csv_export(read_ledger(spark, path), START, END, out).rows
-    company_summary(spark, path).show(truncate=False)
+    rows = exports.org_day_csv_export(read_ledger(spark, path), out, START, END).rows
+    amounts = {c: F.col(c).cast(AMOUNT_SUM) for c in ("sales_amount", "cost_amount", "profit_amount")}
+    ids = {"company_id": F.col("company_id").cast("long")}
+    reports.company_summary(rows.withColumns(amounts | ids)).show(truncate=False)
     return rows
 
 
@@ -202,8 +217,20 @@ def _run(spark: SparkSession, path: str, days: int = TREND_DAYS) -> trends.Trend
 
 
 def profit_trends(spark: SparkSession, path: str) -> DataFrame:
-    """Gap-filled daily profit series of every active organisation over the trend window."""
-    return trends.profit_trends(read_ledger(spark, path), AS_OF, TREND_DAYS)
+    """Gap-filled daily profit series of every active organisation over the trend window.
+
+    Statistics per organisation and over all, and the digest, are written from the same run.
+    """
+    out = new_run_dir(spark, "profit_trends")
+    run = _run(spark, path)
+    run = dataclasses.replace(run, series=_kept(run.series, f"{out}/series"))
+    if run.series.isEmpty():
+        print(f"No reports from {run.start} to {run.end}.")
+        return run.trends
+    run.stats.write.parquet(f"{out}/series_stats")
+    run.overall.write.parquet(f"{out}/overall_stats")
+    exports.deliver_document(run.digest(), f"{out}/trend_digest")
+    return run.trends
 
 
 def series_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -355,8 +382,11 @@ def orphan_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def conform_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Header and line rows breaking the null and length rules, with reasons."""
-    return quality.conform_rows(read_ledger(spark, path), NOW)
+    """Header and line rows breaking the null and length rules, with reasons; conforming rows are written apart."""
+    ledger, out = read_ledger(spark, path), new_run_dir(spark, "conform_rows")
+    for table in quality.CONFORM_TABLES:
+        quality.conform_split(ledger, table, NOW)[0].write.parquet(f"{out}/{table}")
+    return quality.conform_rows(ledger, NOW)
 
 
 def ledger_integrity_report(spark: SparkSession, path: str) -> DataFrame:

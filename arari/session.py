@@ -43,10 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
 def default_work_dir(spark: SparkSession) -> str:
     """A new folder under ``/tmp`` of the session's default file system.
 
-    That is the cluster's shared storage wherever one is configured, and the local disk only in local mode.
+    That is the cluster's shared storage wherever one is configured. The local disk only serves local mode: on a
+    cluster each executor would write to its own, so a missing setting is an error there.
     """
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     store = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).toString().rstrip("/")
+    if store.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that the driver and all executors share")
     return f"{store}/tmp/arari-{uuid.uuid4().hex}"
 
 

@@ -212,7 +212,7 @@ def test_csv_round_trip_with_awkward_names(spark, scratch):
     edge["sales_headers"] = EDGE["sales_headers"] + [(7, 4, 1, day(2), 3), (8, 5, 1, day(2), 3), (9, 6, 2, day(3), 3)]
     edge["sales_items"] = EDGE["sales_items"] + [(71, 7, "S", 1, 10, 10), (81, 8, "S", 1, -5, -5), (91, 9, "S", 1, 7, 7)]
     led = write_ledger(spark, f"{scratch}/ledger", companies=companies, **edge)
-    out = exports.org_day_csv_export(led, START, END, f"{scratch}/out")
+    out = exports.org_day_csv_export(led, f"{scratch}/out", START, END)
     assert out.path.endswith("sale_cost_profit_report_2024-01-01_to_2024-01-05.csv")
     with open(out.path.replace("file:", ""), encoding="utf-8") as fh:
         text = fh.read()
@@ -227,7 +227,7 @@ def test_csv_round_trip_with_awkward_names(spark, scratch):
 
 
 def test_empty_range_writes_no_csv(ledger, scratch):
-    out = exports.org_day_csv_export(ledger, day(20), day(21), scratch)
+    out = exports.org_day_csv_export(ledger, scratch, day(20), day(21))
     assert out.path is None and out.rows.count() == 0
 
 
