@@ -1,16 +1,17 @@
 """Benchmark passages in training documents, found by winnowed word fingerprints.
 
 A window is ten consecutive words. Its fingerprint is the smallest hash among its five-word grams, so a
-window that a document shares with a benchmark item always has the same fingerprint on both sides. The
-fingerprints are joined first, and only the windows that meet are compared as a whole and extended over
-the words they cover.
+window that a document shares with a benchmark item always has the same fingerprint on both sides.
+
+1. Tasks take the windows of all items. Which fingerprints occur is noted in a bitmap of a fixed size.
+2. Tasks read each document once and keep the windows whose fingerprint is in the bitmap.
+3. Spark joins those with the items' windows, and extends what meets over the words that it covers.
+
+No text leaves the tasks, and equal documents are joined as one.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +21,24 @@ from pyspark.sql import types as T
 from arari.llm.common import (
     chunks,
     free_name,
+    mix,
     read_named,
+    stored,
     text_bytes,
     text_words,
     whole_text,
     with_result,
     word_grams,
 )
+from arari.llm.near import text_key
 
 WINDOW, GRAM = 10, 5
-BLOCK_BYTES = 32 << 20
+FILTER_BITS = 22
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[ord("0"):ord("9") + 1] = _IS_WORD[ord("a"):ord("z") + 1] = _IS_WORD[128:] = True
 
-RESULT = T.StructType([
-    T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
-    T.StructField("items", T.ArrayType(T.StringType())),
-    T.StructField("spans", T.ArrayType(T.StructType([T.StructField("first_word", T.LongType()),
-                                                     T.StructField("last_word", T.LongType())])))])
-
-
-#: Windows of a block of benchmark items (by length, their sorted hashes and items), the fingerprints, and the item ids.
-Passages = tuple[dict[int, tuple[np.ndarray, np.ndarray]], np.ndarray, list[str]]
+SPANS = T.ArrayType(T.StructType([T.StructField("first_word", T.LongType()), T.StructField("last_word", T.LongType())]))
 
 
 def _least(grams: np.ndarray) -> np.ndarray:
@@ -54,127 +50,113 @@ def _least(grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def passage_blocks(items: DataFrame, most: int = BLOCK_BYTES) -> Iterator[Passages]:
-    """Index the benchmark in blocks of about ``most`` bytes of text; each is small enough to send to every task."""
-    ids, texts, size = [], [], 0
-    rows = items.select(F.col("item_id").cast("string"), whole_text().alias("text"))
-    for item_id, text in rows.toLocalIterator():
-        ids.append("" if item_id is None else item_id)
-        texts.append(text)
-        size += len(text)
-        if size >= most:
-            yield _index(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield _index(ids, texts)
-
-
-def _index(ids: list[str], texts: list[str]) -> Passages:
-    found: dict[int, list[tuple[int, int]]] = {}
-    fingerprints: set[int] = set()
-    h, first = text_words(*text_bytes(pa.array(texts, pa.string())), _IS_WORD)
-    for i in range(len(ids)):
-        own = h[first[i]:first[i + 1]]
-        n = min(WINDOW, len(own))
-        if n:
-            found.setdefault(n, []).extend((int(x), i) for x in set(word_grams(own, n).tolist()))
-        fingerprints.update(_least(word_grams(own, GRAM)).tolist())
-    windows = {}
-    for n, pairs in found.items():
-        pairs.sort()
-        windows[n] = np.array([p[0] for p in pairs], np.uint64), np.array([p[1] for p in pairs], np.int64)
-    return windows, np.array(sorted(fingerprints), np.uint64), ids
-
-
-def _member(values: np.ndarray, within: np.ndarray) -> np.ndarray:
-    if not len(within):
-        return np.zeros(len(values), bool)
-    at = np.searchsorted(within, values)
-    at[at == len(within)] = 0
-    return within[at] == values
-
-
-def _hits(data: np.ndarray, offsets: np.ndarray, index: Passages):
-    """Per text: its word count, the items with a window in it, and the runs of words that such windows cover."""
-    windows, fingerprints, ids = index
-    h, first = text_words(data, offsets, _IS_WORD)
-    cover = np.zeros(len(h) + 1, np.int64)
-    met = []
-    for n, (hashes, item) in windows.items():
-        whole = word_grams(h, n)
-        if n == WINDOW:
-            at = np.flatnonzero(_member(_least(word_grams(h, GRAM)), fingerprints))
-        else:
-            at = np.arange(len(whole))
-        at = at[_member(whole[at], hashes)]
-        text = np.searchsorted(first, at, "right") - 1
-        inside = at + n <= first[text + 1]
-        at, text = at[inside], text[inside]
-        np.add.at(cover, at, 1)
-        np.add.at(cover, at + n, -1)
-        low, high = np.searchsorted(hashes, whole[at], "left"), np.searchsorted(hashes, whole[at], "right")
-        for t, a, b in zip(text.tolist(), low.tolist(), high.tolist(), strict=True):
-            met.extend((t, int(i)) for i in item[a:b])
-    hit = np.cumsum(cover[:-1]) > 0
-    items: dict[int, set[int]] = {}
-    for t, i in met:
-        items.setdefault(t, set()).add(i)
-    for t in range(len(offsets) - 1):
-        own = hit[first[t]:first[t + 1]]
-        if t not in items:
-            yield len(own), 0, [], []
-            continue
-        edge = np.diff(own.view(np.int8), prepend=0, append=0)
-        spans = [{"first_word": int(a), "last_word": int(b) - 1}
-                 for a, b in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1), strict=True)]
-        yield len(own), int(own.sum()), sorted({ids[i] for i in items[t]}), spans
+def _places(h: np.ndarray, whole: np.ndarray, n: int) -> np.ndarray:
+    """The bitmap's place for the fingerprint of each window of ``n`` words; a shorter window is its own."""
+    print_ = _least(word_grams(h, GRAM)) if n == WINDOW else whole
+    return (mix(print_, np.full(len(print_), n, np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """Each different window of the benchmark: its length ``n``, hash, place in the bitmap, and the items that hold it."""
+    def find(batches):
+        for batch in batches:
+            h, first = text_words(*text_bytes(batch.column("text")), _IS_WORD)
+            for i, item in enumerate(batch.column("item").to_pylist()):
+                own = h[first[i]:first[i + 1]]
+                n = min(WINDOW, len(own))
+                whole = word_grams(own, n) if n else own
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(whole), n, np.int32)), pa.array(whole.view(np.int64)),
+                     pa.array(_places(own, whole, n)), pa.array([item] * len(whole), pa.string())],
+                    names=["n", "window", "place", "item"])
+
+    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), whole_text().alias("text"))
+    return rows.mapInArrow(find, "n int, window long, place long, item string").groupBy("n", "window", "place").agg(
+        F.collect_set("item").alias("items"))
+
+
+def _possible(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The windows of ``docs`` (text_key, first word ``at``, n, window) whose fingerprint is among those of ``windows``."""
+    places = windows.groupBy("place").agg(F.bit_or(F.expr("shiftleft(1, n)")).alias("lengths")).toPandas()  # 2 ** FILTER_BITS rows at most
+    known = np.zeros(1 << FILTER_BITS, bool)
+    known[places.place.to_numpy(np.int64)] = True
+    lengths = np.bitwise_or.reduce(places.lengths.to_numpy(np.int64), initial=0)
+    shared = docs.sparkSession.sparkContext.broadcast((known, [n for n in range(1, WINDOW + 1) if lengths >> n & 1]))
+
+    def find(batches):
+        known, lengths = shared.value
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            for a, b in chunks(offsets):
+                h, first = text_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], _IS_WORD)
+                for n in lengths:
+                    whole = word_grams(h, n)
+                    at = np.flatnonzero(known[_places(h, whole, n)])
+                    text = np.searchsorted(first, at, "right") - 1
+                    inside = at + n <= first[text + 1]
+                    at, text = at[inside], text[inside]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("text_key").take(pa.array(text + a)), pa.array(at - first[text]),
+                         pa.array(np.full(len(at), n, np.int32)), pa.array(whole[at].view(np.int64))],
+                        names=["text_key", "at", "n", "window"])
+
+    return docs.select(text_key().alias("text_key"), whole_text().alias("text")).mapInArrow(
+        find, "text_key string, at long, n int, window long")
+
+
+def _joined_runs(runs: pa.Array) -> pa.Array:
+    """The runs of words that windows (first word, length) cover; runs that touch are one."""
+    found = []
+    for own in runs.to_pylist():
+        spans: list[dict[str, int]] = []
+        for at, n in sorted((r["at"], r["n"]) for r in own):
+            if spans and at <= spans[-1]["last_word"] + 1:
+                spans[-1]["last_word"] = max(spans[-1]["last_word"], at + n - 1)
+            else:
+                spans.append({"first_word": at, "last_word": at + n - 1})
+        found.append(spans)
+    return pa.array(found, pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64())])))
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Each different text of ``docs`` that shares a window with the benchmark: text_key, items and covered word runs."""
+    windows = stored(item_windows(benchmark))
+    met = _possible(docs, windows).distinct().join(windows.drop("place"), ["n", "window"])
+    texts = met.groupBy("text_key").agg(F.collect_list(F.struct("at", "n")).alias("runs"),
+                                        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    return stored(with_result(texts, "spans", SPANS, F.col("runs"), _joined_runs).drop("runs"))
+
+
+def _word_counts(texts: pa.Array) -> pa.Array:
+    data, offsets = text_bytes(texts)
+    counts = [np.diff(text_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], _IS_WORD)[1])
+              for a, b in chunks(offsets)]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks") -> DataFrame:
     """``docs`` with a struct of word count, covered words, items met (sorted as text) and covered word runs.
 
     Only A-Z change case; words are runs of digits, letters and non-ASCII characters. An item of fewer than
-    ten words is one window. A null text, in a document or an item, has no words. The benchmark is the query
-    set: each block of it goes to every task, and every document meets every block in one pass over the texts.
+    ten words is one window. A null text, in a document or an item, has no words, and a null item_id is an empty
+    one. Without documents or items nothing is covered. A column of ``docs`` named ``column`` is replaced.
     """
-    sc = docs.sparkSession.sparkContext
-    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                      ("spans", pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64())])))])
-    parts = []
-    out = docs
-    none: Passages = {}, np.zeros(0, np.uint64), []
-    for block in itertools.chain(passage_blocks(benchmark), [none]):
-        if block is none and parts:
-            break
-        shared = sc.broadcast(block)
-
-        def work(texts, shared=shared):
-            data, offsets = text_bytes(texts)
-            rows = []
-            for a, b in chunks(offsets):
-                part = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                rows += [dict(zip(RESULT.names, x, strict=True)) for x in _hits(*part, shared.value)]
-            return pa.array(rows, kind)
-
-        parts.append(free_name(out, f"leaks_{len(parts)}"))
-        out = with_result(out, parts[-1], RESULT, whole_text(), work)
-    if len(parts) == 1:
-        return out.withColumnRenamed(parts[0], column)
-    # Runs of several blocks may overlap: sort them and add what each has beyond the last word covered so far.
-    runs = F.array_sort(F.flatten(F.array(*[F.col(p)["spans"] for p in parts])))
-    none = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).cast("long").alias("last"))
-    covered = F.aggregate(runs, none, lambda s, r: F.struct(
-        (s["n"] + F.greatest(F.lit(0), r["last_word"] - F.greatest(s["last"], r["first_word"] - 1))).alias("n"),
-        F.greatest(s["last"], r["last_word"]).alias("last")), lambda s: s["n"])
-    items = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p)["items"] for p in parts]))))
-    return out.withColumn(column, F.struct(F.col(parts[0])["n_words"].alias("n_words"), covered.alias("n_hit"),
-                                           items.alias("items"), runs.alias("spans"))).drop(*parts)
+    docs = docs.drop(column)
+    key, n_words = free_name(docs, "text_key"), free_name(docs, "n_words")
+    found = leaked_texts(docs, benchmark).select(F.col("text_key").alias(key), F.struct("items", "spans").alias(column))
+    counted = with_result(docs.withColumn(key, text_key()), n_words, T.LongType(), whole_text(), _word_counts)
+    spans = F.coalesce(F.col(column)["spans"], F.array().cast(SPANS))
+    covered = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last_word"] - s["first_word"] + 1)
+    return counted.join(found, key, "left").select(*docs.columns, F.struct(
+        F.col(n_words).alias("n_words"), covered.alias("n_hit"),
+        F.coalesce(F.col(column)["items"], F.array().cast("array<string>")).alias("items"), spans.alias("spans")).alias(column))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, with their columns as they are."""
-    leaks = free_name(docs, "leaks")
-    return with_leaks(docs, benchmark, leaks).where(F.col(leaks)["n_hit"] == 0).drop(leaks)
+    key = free_name(docs, "text_key")
+    leaked = leaked_texts(docs, benchmark).select(F.col("text_key").alias(key))
+    return docs.withColumn(key, text_key()).join(leaked, key, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:

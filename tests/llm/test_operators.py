@@ -122,17 +122,33 @@ def plain_leaks(text, items):
     return len(words), len(hit), sorted(met)
 
 
-@pytest.mark.parametrize("block", [leakage.BLOCK_BYTES, 1])
-def test_every_shared_window_is_found(spark, monkeypatch, block):
-    monkeypatch.setattr(leakage.passage_blocks, "__defaults__", (block,))
-    items = [(1, prose(40, 1)), (2, None), (3, "Short item"), (10, prose(12, 2)), (4, "..."), (5, "Été ÉTÉ x1 y2 z3 a b c d e f")]
+@pytest.mark.parametrize("bits", [leakage.FILTER_BITS, 1])
+def test_every_shared_window_is_found(spark, monkeypatch, bits):
+    monkeypatch.setattr(leakage, "FILTER_BITS", bits)
+    items = [(1, prose(40, 1)), (2, None), (3, "Short item"), (10, prose(12, 2)), (4, "..."), (5, "Été ÉTÉ x1 y2 z3 a b c d e f"),
+             (6, "short ITEM"), (7, prose(12, 2))]
     own = items[0][1]
     texts = [None, "", own, "a " + own[30:110].upper() + " b", "so short, ITEM short item", prose(9, 2), prose(10, 2) + " x",
-             items[5][1], " ".join(own.split()[:9]), "short", prose(12, 2) + "! " + own[:90]]
+             items[5][1], " ".join(own.split()[:9]), "short", prose(12, 2) + "! " + own[:90], prose(60_000, 3) + " " + own, own]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = leakage.with_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {r.doc_id: (r.leaks.n_words, r.leaks.n_hit, r.leaks["items"]) for r in found} == {
-        i: plain_leaks(t, items) for i, t in enumerate(texts)}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = leakage.with_leaks(docs, benchmark).collect()
+    want = {i: plain_leaks(t, items) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.leaks.n_words, r.leaks.n_hit, r.leaks["items"]) for r in found} == want
+    assert all(r.leaks.n_hit == sum(s.last_word - s.first_word + 1 for s in r.leaks.spans) for r in found)
+    assert {r.doc_id for r in leakage.drop_leaks(docs, benchmark).collect()} == {i for i, w in want.items() if not w[1]}
+
+
+def test_leaks_of_odd_and_empty_tables(spark, odd_docs, no_docs):
+    benchmark = spark.createDataFrame([(None, "one two three"), (2, None)], "item_id long, text string")
+    named = odd_docs.withColumnsRenamed({"score": "leaks", "slot": "text_key"})
+    found = leakage.with_leaks(named, benchmark)
+    assert found.columns == ["doc_id", "text", "lang", "source", "text_key", "leaks"]
+    assert {r.doc_id: r.leaks["items"] for r in found.collect() if r.leaks.n_hit} == {4: [""]}
+    kept = leakage.drop_leaks(named, benchmark)
+    assert kept.columns == named.columns and kept.count() == named.count() - 1
+    assert leakage.with_leaks(no_docs, benchmark).count() == leakage.drop_leaks(no_docs, benchmark).count() == 0
+    assert leakage.drop_leaks(named, benchmark.limit(0)).count() == named.count()
 
 
 def test_a_table_of_one_short_document_has_its_leaks(spark):
