@@ -191,3 +191,25 @@ def nest_items(
         )
         .orderBy("target_date", "header_id")
     )
+
+
+def nest_item_pages(
+    ledger: Ledger, s: str | Side, company_id: int, warehouse_id: int, start: dt.date, end: dt.date, page_ids: int = 1_000
+) -> DataFrame:
+    """Like :func:`nest_items`, with the items of a header in pages of at most ``page_ids`` lines.
+
+    A page holds the header's lines whose ids lie between two multiples of ``page_ids``; ``page`` is the lower one
+    divided by it. No row grows with its header, and the pages of a very large header are built by many tasks. A
+    header without lines has one row with a null page.
+    """
+    headers = select_headers(ledger, s, start, end, company_id, warehouse_id)
+    items = distinct_items(ledger, s).join(headers.select("header_id"), "header_id", "left_semi")
+    pages = items.groupBy("header_id", F.floor(F.col("item_id") / page_ids).alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("item_id").alias("id"), "size", "quantity", "price", "amount"))).alias("items"),
+        F.sum("amount").alias("page_total"),
+    )
+    item_type = "array<struct<id:bigint,size:string,quantity:int,price:decimal(9,3),amount:decimal(13,3)>>"
+    return headers.join(pages, "header_id", "left").select(
+        "header_id", "target_date", "title_id", "page", F.coalesce("items", F.array().cast(item_type)).alias("items"),
+        F.coalesce("page_total", F.lit(0)).cast(AMOUNT_SUM).alias("page_total"),
+    ).orderBy("target_date", "header_id", "page")

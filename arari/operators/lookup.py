@@ -38,28 +38,29 @@ def lookup_rows(rows: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame,
     return hits, misses
 
 
-def lookup_join(left: DataFrame, right: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each key, every (left row, right row) pair with both ``col`` equal to the key.
+def lookup_matches(left: DataFrame, right: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(right rows whose ``col`` equals a key that left rows hold too, with their number; keys without such a row).
 
-    Output is the right row per pair (a multiset). The left side is reduced to one
-    match count per key first (bounded by the key table), so a very common key never
-    meets its left rows in a join task; each matching right row is repeated by that
-    count with a generator.
+    Each right row appears once, with ``match_count`` for the left rows that it meets, so a very common key costs
+    no more than its rows. The left side is reduced to one count per key (bounded by the key table) first.
     """
     _check_column(col)
     k = keys.select("lookup_key", _key_value(col).alias("_k"))
-    left_counts = (
-        left.join(k, left[col] == k["_k"])
-        .groupBy("lookup_key")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    right_hits = right.join(k, right[col] == k["_k"]).select("lookup_key", *[right[c] for c in SAMPLE_COLUMNS])
-    pairs = right_hits.join(left_counts, "lookup_key").select(
-        "lookup_key", *SAMPLE_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")
-    )
-    paired = pairs.drop("_copy")
-    misses = keys.join(paired.select("lookup_key").distinct(), "lookup_key", "left_anti")
-    return paired, misses
+    left_counts = left.join(k, left[col] == k["_k"]).groupBy("lookup_key").agg(F.count(F.lit(1)).alias("match_count"))
+    hits = right.join(k, right[col] == k["_k"]).select("lookup_key", *[right[c] for c in SAMPLE_COLUMNS])
+    matches = hits.join(left_counts, "lookup_key")
+    return matches, keys.join(matches.select("lookup_key").distinct(), "lookup_key", "left_anti")
+
+
+def lookup_join(left: DataFrame, right: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each key, every (left row, right row) pair with both ``col`` equal to the key.
+
+    Output is the right row per pair (a multiset): :func:`lookup_matches` with each row repeated by a generator, so
+    a very common key never meets its left rows in a join task.
+    """
+    matches, misses = lookup_matches(left, right, col, keys)
+    copies = F.explode(F.sequence(F.lit(1), F.col("match_count"))).alias("_copy")
+    return matches.select("lookup_key", *SAMPLE_COLUMNS, copies).drop("_copy"), misses
 
 
 def shift_mapping(spark: SparkSession, col: str, first: int = 1, last: int = 99_999, shift: int = 100_000) -> DataFrame:

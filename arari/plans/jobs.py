@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from arari.operators import compare, dims, layout, lines, lookup, maintain, quality, totals, upkeep
 from arari.plans import analysis, exports, forecast, reports, statements, trends
-from arari.session import new_run_dir
+from arari.session import new_run_dir, shared_dir
 from arari.sources import snapshot
-from arari.sources.ledger import COST, SALES, read_ledger, read_table
+from arari.sources.ledger import COST, SALES, read_ledger, read_table, table_path
 from arari.sources.schema import AMOUNT_SUM, USER_DAILY_REPORTS
 
 START = dt.date(2022, 1, 1)
@@ -316,6 +316,11 @@ def nest_items(spark: SparkSession, path: str) -> DataFrame:
     return lines.nest_items(read_ledger(spark, path), SALES, ORG_COMPANY, ORG_WAREHOUSE, NEST_START, NEST_END)
 
 
+def nest_item_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The same headers with their lines in pages of bounded size, for headers with very many lines."""
+    return lines.nest_item_pages(read_ledger(spark, path), SALES, ORG_COMPANY, ORG_WAREHOUSE, NEST_START, NEST_END)
+
+
 def report_totals(spark: SparkSession, path: str) -> DataFrame:
     """Total line amount and line count of every sales header."""
     return lines.report_totals(read_ledger(spark, path), SALES)
@@ -359,6 +364,13 @@ def lookup_join(spark: SparkSession, path: str) -> DataFrame:
     return pairs
 
 
+def lookup_matches(spark: SparkSession, path: str) -> DataFrame:
+    """For keys 1 to 9,999, each matching right-side sample row once, with the number of left rows that it meets."""
+    return lookup.lookup_matches(
+        _sample(spark, path, "sample_rows"), _sample(spark, path, "sample_matches"), LOOKUP_COLUMN, lookup.key_range(spark)
+    )[0]
+
+
 def remap_values(spark: SparkSession, path: str) -> DataFrame:
     """Sample rows with icol shifted by 100,000 for values 1 to 99,999, written as a new copy."""
     rows = _sample(spark, path, "sample_rows")
@@ -507,18 +519,29 @@ def retention_tiers(spark: SparkSession, path: str) -> DataFrame:
     return maintain.retention_tiers(read_ledger(spark, path), AS_OF, out)
 
 
+def _user_layout(spark: SparkSession, path: str) -> str:
+    """Where the path of the last partitioned copy of the folder's per-user facts, as they are now, is noted."""
+    state = snapshot.fingerprint(spark, table_path(path, "user_daily_reports"))
+    return f"{shared_dir(spark)}/arari/user_layouts/{maintain.version_name('users', path, state)}"
+
+
 def partition_user_reports(spark: SparkSession, path: str) -> DataFrame:
     """Write per-user daily facts in monthly range partitions and report each partition."""
     out = new_run_dir(spark, "partition_user_reports")
     maintain.write_range_partitioned(read_table(spark, path, "user_daily_reports"), out)
+    snapshot.write_text(spark, _user_layout(spark, path), out)
     return maintain.partition_report(spark, out)
 
 
 def read_user_period(spark: SparkSession, path: str) -> DataFrame:
-    """Per-user facts of March to May 2023, read from the range-partitioned copy."""
-    out = new_run_dir(spark, "read_user_period")
-    maintain.write_range_partitioned(read_table(spark, path, "user_daily_reports"), out)
-    return maintain.read_period(spark, out, USER_START, USER_END, USER_DAILY_REPORTS)
+    """Per-user facts of March to May 2023, read from the range-partitioned copy.
+
+    The copy is written only if there is none of the facts as they are now.
+    """
+    noted = _user_layout(spark, path)
+    if not snapshot.exists(spark, noted):
+        partition_user_reports(spark, path)
+    return maintain.read_period(spark, snapshot.read_text(spark, noted), USER_START, USER_END, USER_DAILY_REPORTS)
 
 
 def ingest_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -22,10 +22,16 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "arari", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with AQE (coalescing, skew join) on and the UI off."""
+def build_session(master: str = "local[*]", app: str = "arari", shuffle_partitions: int | None = None,
+                  **conf) -> SparkSession:
+    """A session with AQE (coalescing, skew join) on and the UI off.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     b = SparkSession.builder.master(master).appName(app)
-    for k, v in {**DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in {**DEFAULTS, **conf}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 

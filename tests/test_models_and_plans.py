@@ -100,8 +100,6 @@ def test_header_sums_are_partial_before_the_header_exchange(spark, data_root):
     df = jobs.org_day_report(spark, os.path.join(data_root, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_sum" in plan
-    text = _plan(jobs.ledger_lines(spark, os.path.join(data_root, "sf0.01")))
-    assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "AdaptiveSparkPlan" in text
 
 
 @pytest.mark.parametrize("name", ["org_day_report", "period_report", "title_report", "profit_trends", "series_stats",

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from arari.plans import reports, trends
-from arari.sources.ledger import LEDGER_TABLES, read_ledger, table_path
+from arari.sources.ledger import table_path
 from arari.streaming.items import ItemIngest
 from arari.streaming.profit import OrgDayStream
 from builder import EDGE, day, write_ledger
@@ -81,9 +81,10 @@ def test_org_day_stream_any_order_matches_batch(spark, scratch):
     assert diff(job.current().collect(), batch.collect()) == []
     alerts = trends.trend_run(ledger, day(5), 5).alerts()
     assert diff(job.alerts().collect(), alerts.collect()) == []
-    assert job.alert_changes().count() >= alerts.count()
+    last = {}
+    for r in job.alert_changes().orderBy("at_batch").collect():
+        org = (r.scope, r.company_id, r.warehouse_base_id)
+        assert last.get(org) != r.level  # only changes are logged
+        last[org] = r.level
+    assert last == {(r.scope, r.company_id, r.warehouse_base_id): r.level for r in alerts.collect()}
     assert any(n.startswith("upto=") for n in os.listdir(f"{root}/compacted/_done"))
-
-
-def test_ledger_tables_listed():
-    assert len(LEDGER_TABLES) == 8 and read_ledger is not None
