@@ -1,8 +1,8 @@
 """Profit forecasts and anomaly flags per organisation, from its own history.
 
-Both are plain aggregations and windows keyed by organisation. An organisation's
-history is its daily series (one row per day), so every group and window frame is
-bounded by the history length, not by the data volume.
+Forecasts are read off each organisation's gap-filled series, one row at a time;
+anomalies are windows over its org-day rows. Both are bounded by the history length,
+not by the data volume.
 
 Forecast model, per organisation and measure: ordinary least squares of the daily
 value on the day index (closed form from five sums), plus the mean residual of each
@@ -28,31 +28,30 @@ from arari.sources.ledger import Ledger
 MEASURES = ("sales_amount", "profit_amount")
 
 
-def _fit(series: DataFrame, start: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Per organisation: intercept and slope per measure; per (organisation, weekday): effect."""
-    t = F.datediff(F.col("target_date"), F.lit(start)).cast("double")
-    s = series.select(*ORG_COLUMNS, "target_date", t.alias("t"), *[F.col(m).cast("double").alias(m) for m in MEASURES])
-    sums = [F.count(F.lit(1)).cast("double").alias("n"), F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("stt")]
-    for m in MEASURES:
-        sums += [F.sum(m).alias(f"sy_{m}"), F.sum(F.col("t") * F.col(m)).alias(f"sty_{m}")]
-    g = s.groupBy(*ORG_COLUMNS).agg(*sums)
-    den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    coef = [*ORG_COLUMNS, "n"]
-    for m in MEASURES:
-        slope = F.when(den != 0, (F.col("n") * F.col(f"sty_{m}") - F.col("st") * F.col(f"sy_{m}")) / den).otherwise(F.lit(0.0))
-        coef.append(slope.alias(f"b_{m}"))
-    g = g.select(*coef, *[F.col(f"sy_{m}") for m in MEASURES], "st")
-    for m in MEASURES:
-        g = g.withColumn(f"a_{m}", (F.col(f"sy_{m}") - F.col(f"b_{m}") * F.col("st")) / F.col("n"))
-    model = g.select(*ORG_COLUMNS, "n", *[F.col(f"a_{m}") for m in MEASURES], *[F.col(f"b_{m}") for m in MEASURES])
+def _fit(series: DataFrame, days: int) -> DataFrame:
+    """Per organisation and measure: intercept ``a``, slope ``b`` and seven weekday effects ``e``.
 
-    resid = s.join(model, ORG_COLUMNS).select(
-        *ORG_COLUMNS,
-        F.dayofweek("target_date").alias("dow"),
-        *[(F.col(m) - (F.col(f"a_{m}") + F.col(f"b_{m}") * F.col("t"))).alias(f"r_{m}") for m in MEASURES],
-    )
-    season = resid.groupBy(*ORG_COLUMNS, "dow").agg(*[F.avg(f"r_{m}").alias(f"e_{m}") for m in MEASURES])
-    return model, season
+    The series has a point for each of the ``days`` days, so a point's place is its day index, and effect k belongs to
+    the days whose index leaves k when divided by 7.
+    """
+    st, stt = days * (days - 1) / 2, days * (days - 1) * (2 * days - 1) / 6
+    den = days * stt - st * st
+    places = F.array(*[F.sequence(F.lit(k), F.lit(days - 1), F.lit(7)) for k in range(min(7, days))])
+
+    def total(values: F.Column) -> F.Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
+
+    def fitted(df: DataFrame, m: str) -> DataFrame:
+        a, b, y = F.col(f"a_{m}"), F.col(f"b_{m}"), F.col(f"y_{m}")
+        df = df.withColumn(f"y_{m}", F.transform("points", lambda x: x[m].cast("double")))
+        slope = (days * total(F.transform(y, lambda v, t: v * t)) - st * total(y)) / den if den else F.lit(0.0)
+        df = df.withColumn(f"b_{m}", slope).withColumn(f"a_{m}", (total(y) - b * st) / days)
+        effect = F.transform(places, lambda p: total(F.transform(p, lambda t: F.get(y, t) - (a + b * t))) / F.size(p))
+        return df.withColumn(f"e_{m}", effect)
+
+    for m in MEASURES:
+        series = fitted(series, m)
+    return series.select(*ORG_COLUMNS, *[f"{x}_{m}" for m in MEASURES for x in "abe"])
 
 
 def profit_forecast(ledger: Ledger, as_of, history_days: int = 365, horizon: int = 30) -> DataFrame:
@@ -62,26 +61,20 @@ def profit_forecast(ledger: Ledger, as_of, history_days: int = 365, horizon: int
     ``as_of`` (organisations with at least one row in it).
     """
     start, end = last_days(as_of, history_days)
-    series = fill_series(org_day_rows(ledger, start, end), start, end)
-    model, season = _fit(series, start)
-    first = end + dt.timedelta(days=1)
-    last = end + dt.timedelta(days=horizon)
-    future = model.select(
-        "*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("target_date")
-    ).withColumn("dow", F.dayofweek("target_date"))
-    t = F.datediff(F.col("target_date"), F.lit(start)).cast("double")
-    out = future.join(season, [*ORG_COLUMNS, "dow"], "left")
-    return out.select(
+    model = _fit(fill_series(org_day_rows(ledger, start, end), start, end), history_days)
+    t = F.col("t")
+    future = model.select("*", F.explode(F.sequence(F.lit(history_days), F.lit(history_days + horizon - 1))).alias("t"))
+    return future.select(
         *ORG_COLUMNS,
-        "target_date",
+        F.date_add(F.lit(start), t).alias("target_date"),
         *[
-            (F.col(f"a_{m}") + F.col(f"b_{m}") * t + F.coalesce(F.col(f"e_{m}"), F.lit(0.0))).alias(
+            (F.col(f"a_{m}") + F.col(f"b_{m}") * t + F.coalesce(F.get(f"e_{m}", t % 7), F.lit(0.0))).alias(
                 "forecast_" + m.replace("_amount", "")
             )
             for m in MEASURES
         ],
         F.col("b_profit_amount").alias("profit_slope_per_day"),
-        F.col("n").cast("int").alias("history_days"),
+        F.lit(history_days).alias("history_days"),
     )
 
 
