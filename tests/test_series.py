@@ -8,7 +8,7 @@ import pytest
 from builder import EDGE, day, write_ledger
 
 from arari.operators.series import fill_series, flat_series
-from arari.plans import forecast, reports
+from arari.plans import forecast, reports, trends
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,12 @@ def optimized(df) -> list[str]:
     return [x.lstrip(" :+-") for x in df._jdf.queryExecution().optimizedPlan().toString().splitlines()]
 
 
+def test_statistics_need_no_row_per_day(ledger):
+    run = trends.trend_run(ledger, day(5), 5)
+    for df in (run.stats,):
+        assert not [x for x in optimized(df) if x.startswith("Generate inline")]
+
+
 @pytest.mark.parametrize("make", [
     lambda ledger: forecast.profit_forecast(ledger, day(5), 5, 3),
 ])
