@@ -22,7 +22,7 @@ def optimized(df) -> list[str]:
 
 def test_statistics_need_no_row_per_day(ledger):
     run = trends.trend_run(ledger, day(5), 5)
-    for df in (run.stats, run.overall, run.collected()):
+    for df in (run.stats, run.overall, run.collected(), run.digest()):
         assert not [x for x in optimized(df) if x.startswith("Generate inline")]
 
 
