@@ -8,7 +8,7 @@ import pytest
 from builder import EDGE, day, write_ledger
 
 from arari.operators.series import fill_series, flat_series
-from arari.plans import forecast, reports, trends
+from arari.plans import exports, forecast, reports, trends
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def optimized(df) -> list[str]:
 
 def test_statistics_need_no_row_per_day(ledger):
     run = trends.trend_run(ledger, day(5), 5)
-    for df in (run.stats, run.overall, run.collected(), run.digest()):
+    for df in (run.stats, run.overall, run.collected(), run.digest(), exports.digest_style(run.stats)):
         assert not [x for x in optimized(df) if x.startswith("Generate inline")]
 
 
