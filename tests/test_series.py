@@ -28,6 +28,7 @@ def test_statistics_need_no_row_per_day(ledger):
 
 @pytest.mark.parametrize("make", [
     lambda ledger: trends.trend_run(ledger, day(5), 5).scaled(),
+    lambda ledger: trends.trend_run(ledger, day(5), 5).trends,
     lambda ledger: forecast.profit_forecast(ledger, day(5), 5, 3),
 ])
 def test_rows_per_day_are_made_last(ledger, make):
