@@ -7,10 +7,12 @@ neighbouring ids; an update only rewrites the parts that its events touch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arari.sources.parts import read_parts, replace_parts
+from arari.sources.parts import part_paths, read_parts, replace_parts
 
 PART_IDS = 5_000_000
 KINDS = ("insert", "update", "delete")
@@ -27,13 +29,21 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 
 def apply_events(spark: SparkSession, root: str, events: DataFrame) -> None:
-    """Apply ``events`` (columns of ``EVENT``) to the copy under ``root``; a missing copy is empty."""
-    part = F.concat_ws("-", "side", F.floor(F.col("id") / PART_IDS).cast("string")).alias("part")
-    new = latest_events(events)
-    names = [r.part for r in new.select(part).distinct().collect()]  # one name per PART_IDS ids
-    if names:
-        rows = latest_events(read_parts(spark, root, EVENT, names).unionByName(new))
-        replace_parts(rows.withColumn("in", part), root, "in", names)
+    """Apply ``events`` (columns of ``EVENT``) to the copy under ``root``; a missing copy is empty.
+
+    The latest events of an update are stored beside an existing copy first, so the log is read and grouped only once.
+    """
+    part = F.concat_ws("-", "side", F.floor(F.col("id") / PART_IDS).cast("string"))
+    new, names = latest_events(events), []
+    if part_paths(spark, root):
+        stored = f"{root.rstrip('/')}/events/{uuid.uuid4().hex}"
+        new.write.parquet(stored)
+        new = spark.read.schema(EVENT).parquet(stored)
+        names = [r.part for r in new.select(part.alias("part")).distinct().collect()]  # one name per PART_IDS ids
+        if not names:
+            return
+        new = latest_events(read_parts(spark, root, EVENT, names).unionByName(new))
+    replace_parts(new.withColumn("in", part), root, "in", names)
 
 
 def read_copy(spark: SparkSession, root: str) -> DataFrame:
