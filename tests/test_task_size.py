@@ -42,6 +42,7 @@ def test_headers_with_totals_are_not_merged_into_few_tasks(ledger, large):
 @pytest.mark.parametrize("make", [
     lambda ledger: exports.shipment_style(reports.title_report(ledger)),
     lambda ledger: reports.title_report(ledger),
+    lambda ledger: reports.title_summary(reports.title_report(ledger)),
 ])
 def test_reports_deal_headers_to_many_tasks(ledger, large, make):
     assert dealt(make(ledger)).count("header_id") >= 2
