@@ -48,6 +48,7 @@ def test_headers_with_totals_are_not_merged_into_few_tasks(ledger, large):
     lambda ledger: trends.trend_run(ledger, day(5), 5).overall,
     lambda ledger: trends.trend_run(ledger, day(5), 5).stats,
     lambda ledger: trends.trend_run(ledger, day(5), 5).digest(),
+    lambda ledger: trends.trend_run(ledger, day(5), 5).collected(),
 ])
 def test_reports_deal_headers_to_many_tasks(ledger, large, make):
     assert dealt(make(ledger)).count("header_id") >= 2
