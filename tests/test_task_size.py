@@ -7,7 +7,7 @@ from builder import day, write_ledger
 from pyspark.sql import functions as F
 
 from arari.operators import lines
-from arari.plans import exports, reports, trends
+from arari.plans import analysis, exports, reports, trends
 from arari.sources.ledger import SALES
 
 HEADERS = 2_000
@@ -53,3 +53,7 @@ def test_headers_with_totals_are_not_merged_into_few_tasks(ledger, large):
 ])
 def test_reports_deal_headers_to_many_tasks(ledger, large, make):
     assert dealt(make(ledger)).count("header_id") >= 2
+
+
+def test_cube_deals_headers_before_they_are_multiplied(ledger, large):
+    assert "company_id" in dealt(analysis.profit_cube(ledger))
