@@ -122,27 +122,33 @@ def integrity_report(ledger: Ledger) -> DataFrame:
 
     Every row names the keys that it holds and those that it refers to, and all of them are counted together, so each
     table is read once. Counting begins before rows move, so a key that very many rows refer to is a few rows then.
+    Checks go by number until they are counted, because every key is held in memory together with its check.
     """
     checks = [("pk", t, ["id"]) for t in LEDGER_TABLES]
     checks += [("code", t, ["code"]) for t in LEDGER_TABLES if "code" in SCHEMAS[t].fieldNames()]
     checks += [("natural_key", sd.headers, [*KEY, sd.title_col]) for sd in (SALES, COST)]
     checks += [(f"fk:{fk}", child, [fk]) for child, fk, _ in references()]
 
+    numbers = {(c, t): i for i, (c, t, _) in enumerate(checks)}
+
     def entry(check: str, table: str, columns: list[str], held: bool = False) -> F.Column:
         key = F.array(*[F.col(c).cast("string") for c in columns])
-        found = F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), key.alias("key"),
+        found = F.struct(F.lit(numbers[check, table]).alias("number"), key.alias("key"),
                          F.lit(0 if held else 1).alias("n"), F.lit(held).alias("held"))
         return F.when(F.col(columns[0]).isNotNull(), found) if check.startswith("fk:") else found
 
-    kind = "check_name string, table_name string, key array<string>, n int, held boolean"
-    rows = ledger.companies.sparkSession.createDataFrame([(c, t, [], 0, True) for c, t, _ in checks], kind)  # for zero counts
+    kind = "number int, key array<string>, n int, held boolean"
+    rows = ledger.companies.sparkSession.createDataFrame([(i, [], 0, True) for i in numbers.values()], kind)  # for zero counts
     for table in LEDGER_TABLES:
         own = [entry(c, t, cols) for c, t, cols in checks if t == table]
         own += [entry(f"fk:{fk}", child, ["id"], held=True) for child, fk, parent in references() if parent == table]
         rows = rows.unionByName(ledger[table].select(F.inline(F.array_compact(F.array(*own)))))
-    keys = rows.groupBy("check_name", "table_name", "key").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
-    broken = F.when(F.col("check_name").startswith("fk:"), ~F.col("held")).otherwise(F.col("n") > 1)
-    return keys.groupBy("check_name", "table_name").agg(F.sum(F.when(broken, F.col("n")).otherwise(0)).cast("long").alias("violating_rows"))
+    keys = rows.groupBy("number", "key").agg(F.sum("n").alias("n"), F.max("held").alias("held"))
+    refers = F.col("number").isin([i for (c, _), i in numbers.items() if c.startswith("fk:")])
+    broken = F.when(refers, ~F.col("held")).otherwise(F.col("n") > 1)
+    counts = keys.groupBy("number").agg(F.sum(F.when(broken, F.col("n")).otherwise(0)).cast("long").alias("violating_rows"))
+    names = F.array(*[F.struct(F.lit(c).alias("check_name"), F.lit(t).alias("table_name")) for c, t in numbers])
+    return counts.select(F.get(names, F.col("number")).alias("of"), "violating_rows").select("of.*", "violating_rows")
 
 
 def outlier_items(ledger: Ledger, hi=1_000_000) -> DataFrame:

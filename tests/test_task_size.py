@@ -6,7 +6,7 @@ import pytest
 from builder import day, write_ledger
 from pyspark.sql import functions as F
 
-from arari.operators import lines
+from arari.operators import lines, quality
 from arari.plans import analysis, exports, reports, trends
 from arari.sources.ledger import SALES
 
@@ -57,3 +57,8 @@ def test_reports_deal_headers_to_many_tasks(ledger, large, make):
 
 def test_cube_deals_headers_before_they_are_multiplied(ledger, large):
     assert "company_id" in dealt(analysis.profit_cube(ledger))
+
+
+def test_integrity_keys_are_held_without_names(ledger):
+    steps = quality.integrity_report(ledger)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [x for x in steps if "Aggregate [" in x and "check_name" in x.split("], [")[0]]
