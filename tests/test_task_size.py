@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from arari.operators import lines, quality
 from arari.plans import analysis, exports, reports, trends
-from arari.sources.ledger import SALES
+from arari.sources.ledger import SALES, unified_items
 
 HEADERS = 2_000
 
@@ -39,6 +39,23 @@ def test_headers_with_totals_are_not_merged_into_few_tasks(ledger, large):
     assert sum(held) == HEADERS and max(held) < HEADERS / 4
 
 
+def test_lines_of_a_very_large_header_are_shared_by_many_tasks(spark, large, tmp_path):
+    headers = [(i, 1, 1, day(i), 3) for i in range(1, 6)]
+    items = [(i, 1 if i < 1_800 else 2 + i % 5, "S", 1, 2, 2) for i in range(HEADERS)]
+    ledger = write_ledger(spark, str(tmp_path), sales_headers=headers, sales_items=[*items, *items[:100]])
+    chosen = lines.select_headers(ledger, SALES).where("header_id < 3")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lines.matched_items(unified_items(ledger, SALES), chosen, len(items) + 100)
+        held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        totals = lines.headers_with_totals(ledger, SALES, chosen, few=True).orderBy("header_id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(held) == 1_940 and max(held) < 600
+    assert [(r["header_id"], r["item_count"], r["amount_total"]) for r in totals] == [(1, 1_800, 3_600), (2, 40, 80)]
+
+
 @pytest.mark.parametrize("make", [
     lambda ledger: exports.shipment_style(reports.title_report(ledger)),
     lambda ledger: reports.title_report(ledger),
