@@ -56,6 +56,19 @@ def test_lines_of_a_very_large_header_are_shared_by_many_tasks(spark, large, tmp
     assert [(r["header_id"], r["item_count"], r["amount_total"]) for r in totals] == [(1, 1_800, 3_600), (2, 40, 80)]
 
 
+@pytest.mark.parametrize("few", [False, True])
+def test_totals_are_the_same_in_many_tasks(spark, monkeypatch, tmp_path, few):
+    headers = [(i, 1, 1, day(1 + i % 9), 3) for i in range(1, 100)]
+    items = [(i, 1 if i % 3 else i % 90, "S", i % 7 or None, 2, i % 11 or None) for i in range(HEADERS)]
+    ledger = write_ledger(spark, str(tmp_path), sales_headers=headers, sales_items=[*items, *items[:300]])
+    found = []
+    for rows in (lines.TASK_ROWS, 50):
+        monkeypatch.setattr(lines, "TASK_ROWS", rows)
+        found.append(lines.headers_with_totals(ledger, SALES, lines.select_headers(ledger, SALES), few=few))
+    assert sorted(found[0].collect()) == sorted(found[1].collect())
+    assert dealt(found[1]) and not dealt(found[0])
+
+
 @pytest.mark.parametrize("make", [
     lambda ledger: exports.shipment_style(reports.title_report(ledger)),
     lambda ledger: reports.title_report(ledger),
